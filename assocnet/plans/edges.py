@@ -123,3 +123,111 @@ def approx_union_size(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per study, its networks and a sketch estimate of its distinct pairs."""
     st = Store(spark, store_dir)
     return stats.approx_union_size(st.assoc_edges, st.assoc_networks)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above; the tests compare both.
+
+CANONICAL_EDGES_SQL = """
+SELECT network_id, least(source, target) AS source, greatest(source, target) AS target,
+       CASE WHEN isnan(weight) THEN NULL ELSE weight END AS weight
+FROM assoc_edges
+"""
+
+EDGE_SIGN_SQL = """
+SELECT network_id, source, target, weight,
+       CAST(sign(CASE WHEN isnan(weight) THEN NULL ELSE weight END) AS INTEGER) AS sign
+FROM assoc_edges
+"""
+
+SYMMETRIZE_EDGES_SQL = """
+SELECT network_id, source, target, weight FROM assoc_edges
+UNION ALL
+SELECT network_id, target, source, weight FROM assoc_edges
+"""
+
+SELECT_NETWORKS_SQL = """
+SELECT network_id, source, target, weight FROM assoc_edges
+WHERE network_id IN (SELECT network_id FROM assoc_networks)
+"""
+
+DELETE_ZERO_WEIGHT_EDGES_SQL = """
+WITH z AS (
+  SELECT DISTINCT network_id, least(source, target) AS a, greatest(source, target) AS b
+  FROM assoc_edges WHERE weight = 0
+)
+SELECT e.network_id, e.source, e.target, e.weight FROM assoc_edges e
+WHERE NOT EXISTS (
+  SELECT 1 FROM z WHERE z.network_id = e.network_id
+    AND z.a = least(e.source, e.target) AND z.b = greatest(e.source, e.target)
+)
+"""
+
+MATCH_EDGES_SQL = """
+WITH r AS (
+  SELECT DISTINCT e.network_id, n.study_id,
+         least(e.source, e.target) AS source, greatest(e.source, e.target) AS target,
+         CASE WHEN isnan(e.weight) THEN NULL ELSE e.weight END AS weight
+  FROM assoc_edges e JOIN assoc_networks n ON e.network_id = n.network_id
+)
+SELECT network_id, study_id, source, target, weight,
+       CAST(count(*) OVER (PARTITION BY study_id, source, target, weight) - 1 AS INTEGER) AS n_matches
+FROM r
+"""
+
+REPAIR_EDGES_SQL = """
+SELECT DISTINCT network_id, least(source, target) AS source, greatest(source, target) AS target,
+       CASE WHEN isnan(weight) THEN NULL ELSE weight END AS weight
+FROM assoc_edges
+WHERE network_id IN (SELECT network_id FROM assoc_networks)
+  AND source IS NOT NULL AND target IS NOT NULL
+"""
+
+EXPORT_NETWORK_SQL = """
+SELECT e.network_id, least(e.source, e.target) AS source, greatest(e.source, e.target) AS target,
+       max(CASE WHEN isnan(e.weight) THEN NULL ELSE e.weight END) AS weight
+FROM assoc_edges e
+WHERE e.network_id IN (SELECT network_id FROM assoc_networks)
+GROUP BY 1, 2, 3
+"""
+
+_COUNTS_SQL = """
+WITH listed AS (
+  SELECT * FROM assoc_edges WHERE network_id IN (SELECT network_id FROM assoc_networks)
+),
+ends AS (
+  SELECT network_id, source AS node FROM listed
+  UNION ALL SELECT network_id, target FROM listed
+),
+nn AS (SELECT network_id, count(DISTINCT node) AS c FROM ends GROUP BY 1),
+ne AS (SELECT network_id, count(*) AS c FROM listed GROUP BY 1),
+np AS (
+  SELECT network_id, count(*) AS c FROM (
+    SELECT DISTINCT network_id, least(source, target), greatest(source, target) FROM listed
+  ) GROUP BY 1
+)"""
+
+REFRESH_NETWORK_STATS_SQL = _COUNTS_SQL + """
+SELECT n.network_id, n.study_id,
+       CAST(coalesce(nn.c, 0) AS INTEGER) AS node_num,
+       CAST(coalesce(ne.c, 0) AS INTEGER) AS edge_num
+FROM assoc_networks n
+LEFT JOIN nn ON nn.network_id = n.network_id
+LEFT JOIN ne ON ne.network_id = n.network_id
+"""
+
+NETWORK_CATALOG_SQL = _COUNTS_SQL + """
+SELECT n.network_id, n.study_id,
+       n.study_id IN (SELECT study_id FROM studies) AS study_known,
+       n.node_num AS node_num_stored, n.edge_num AS edge_num_stored,
+       CAST(coalesce(nn.c, 0) AS INTEGER) AS node_num,
+       CAST(coalesce(ne.c, 0) AS INTEGER) AS edge_num,
+       CAST(coalesce(np.c, 0) AS INTEGER) AS distinct_edges,
+       (n.node_num IS NULL OR n.edge_num IS NULL
+        OR n.node_num <> coalesce(nn.c, 0) OR n.edge_num <> coalesce(ne.c, 0)) AS stale
+FROM assoc_networks n
+LEFT JOIN nn ON nn.network_id = n.network_id
+LEFT JOIN ne ON ne.network_id = n.network_id
+LEFT JOIN np ON np.network_id = n.network_id
+"""
+
+LIST_NETWORKS_SQL = "SELECT network_id, study_id FROM assoc_networks"
