@@ -129,13 +129,13 @@ def approx_union_size(spark: SparkSession, store_dir: str) -> DataFrame:
 
 CANONICAL_EDGES_SQL = """
 SELECT network_id, least(source, target) AS source, greatest(source, target) AS target,
-       CASE WHEN isnan(weight) THEN NULL ELSE weight END AS weight
+       CASE WHEN CAST(weight AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE weight END AS weight
 FROM assoc_edges
 """
 
 EDGE_SIGN_SQL = """
 SELECT network_id, source, target, weight,
-       CAST(sign(CASE WHEN isnan(weight) THEN NULL ELSE weight END) AS INTEGER) AS sign
+       CAST(sign(CASE WHEN CAST(weight AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE weight END) AS INTEGER) AS sign
 FROM assoc_edges
 """
 
@@ -166,7 +166,7 @@ MATCH_EDGES_SQL = """
 WITH r AS (
   SELECT DISTINCT e.network_id, n.study_id,
          least(e.source, e.target) AS source, greatest(e.source, e.target) AS target,
-         CASE WHEN isnan(e.weight) THEN NULL ELSE e.weight END AS weight
+         CASE WHEN CAST(e.weight AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE e.weight END AS weight
   FROM assoc_edges e JOIN assoc_networks n ON e.network_id = n.network_id
 )
 SELECT network_id, study_id, source, target, weight,
@@ -176,7 +176,7 @@ FROM r
 
 REPAIR_EDGES_SQL = """
 SELECT DISTINCT network_id, least(source, target) AS source, greatest(source, target) AS target,
-       CASE WHEN isnan(weight) THEN NULL ELSE weight END AS weight
+       CASE WHEN CAST(weight AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE weight END AS weight
 FROM assoc_edges
 WHERE network_id IN (SELECT network_id FROM assoc_networks)
   AND source IS NOT NULL AND target IS NOT NULL
@@ -184,7 +184,7 @@ WHERE network_id IN (SELECT network_id FROM assoc_networks)
 
 EXPORT_NETWORK_SQL = """
 SELECT e.network_id, least(e.source, e.target) AS source, greatest(e.source, e.target) AS target,
-       max(CASE WHEN isnan(e.weight) THEN NULL ELSE e.weight END) AS weight
+       max(CASE WHEN CAST(e.weight AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE e.weight END) AS weight
 FROM assoc_edges e
 WHERE e.network_id IN (SELECT network_id FROM assoc_networks)
 GROUP BY 1, 2, 3

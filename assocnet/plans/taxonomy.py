@@ -77,7 +77,7 @@ WITH lab AS (
 r AS (
   SELECT e.network_id, n.study_id,
          least(e.source, e.target) AS source, greatest(e.source, e.target) AS target,
-         CASE WHEN isnan(e.weight) THEN NULL ELSE e.weight END AS weight
+         CASE WHEN CAST(e.weight AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE e.weight END AS weight
   FROM assoc_edges e JOIN assoc_networks n ON e.network_id = n.network_id
 )"""
 
