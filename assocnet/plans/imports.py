@@ -49,8 +49,7 @@ def import_biom(biom_docs: DataFrame, rename_map: DataFrame | None) -> Imported:
     ranked = _winners(readable, "dataset_name")
     winners = ranked.where(F.col("_rank") == 1).select("path", F.col("dataset_name").alias("study_id"))
 
-    props = biom.melt_metadata(parsed)
-    n_props = props.groupBy("path").agg(F.count("*").alias("n_props"))
+    n_props = biom.melt_metadata(parsed).groupBy("path").agg(F.count("*").alias("n_props"))
     status = (
         named.join(ranked.select("path", "_rank", "tax_num", "sample_num"), "path", "left")
         .join(n_props, "path", "left")
@@ -67,22 +66,34 @@ def import_biom(biom_docs: DataFrame, rename_map: DataFrame | None) -> Imported:
         F.when(imported, F.coalesce("n_props", F.lit(0)).cast("bigint")).alias("n_props"),
     )
 
-    win = parsed.join(winners, "path")
-    studies = win.join(summary.select("path", "tax_num", "sample_num"), "path").select("study_id", "tax_num", "sample_num")
-    taxa = biom.lineage_ranks(win).join(winners, "path").select(*TAXA_COLUMNS)
-    samples = biom.study_samples_of(win).join(winners, "path").select("sample_id", "study_id")
-    sample_props = props.join(winners, "path").select("sample_id", "study_id", "property", "text_value", "num_value")
-    cells = win.select("path", F.inline("cells")).groupBy("path", "taxon", "sample_id").agg(F.sum("value").alias("v"))
-    grid = win.select(
-        "path", "study_id", F.explode(F.array_distinct("taxa.taxon")).alias("taxon")
-    ).join(biom.study_samples_of(win), "path")
-    abundances = grid.join(cells, ["path", "taxon", "sample_id"], "left").select(
-        "study_id", "taxon", "sample_id", F.coalesce("v", F.lit(0.0)).alias("count")
+    rows = biom_file_rows(parsed, named)
+    tables = {name: df.join(winners.select("path"), "path", "left_semi").drop("path") for name, df in rows.items()}
+    return Imported(report, tables)
+
+
+def biom_file_rows(parsed: DataFrame, named: DataFrame) -> dict:
+    """Store rows of every readable file, each tagged with its path.
+
+    `named` maps path to dataset_name, which becomes the study_id. Cells
+    given twice are summed and absent cells stored as 0 (dense counts).
+    """
+    ids = named.select("path", F.col("dataset_name").alias("study_id"))
+    p = parsed.join(ids, "path")
+    summary = biom.file_summary(parsed).select("path", "tax_num", "sample_num")
+    studies = p.select("path", "study_id").join(summary, "path")
+    taxa = biom.lineage_ranks(parsed).join(ids, "path").select("path", *TAXA_COLUMNS)
+    samples = biom.study_samples_of(parsed).join(ids, "path").select("path", "sample_id", "study_id")
+    props = biom.melt_metadata(parsed).join(ids, "path").select(
+        "path", "sample_id", "study_id", "property", "text_value", "num_value"
+    )
+    cells = parsed.select("path", F.inline("cells")).groupBy("path", "taxon", "sample_id").agg(F.sum("value").alias("v"))
+    grid = p.select("path", "study_id", F.explode(F.array_distinct("taxa.taxon")).alias("taxon")).join(
+        biom.study_samples_of(parsed), "path"
     )
-    return Imported(
-        report,
-        {"studies": studies, "taxa": taxa, "study_samples": samples, "sample_props": sample_props, "abundances": abundances},
+    abundances = grid.join(cells, ["path", "taxon", "sample_id"], "left").select(
+        "path", "study_id", "taxon", "sample_id", F.coalesce("v", F.lit(0.0)).alias("count")
     )
+    return {"studies": studies, "taxa": taxa, "study_samples": samples, "sample_props": props, "abundances": abundances}
 
 
 def readable_study_names(biom_docs: DataFrame, rename_map: DataFrame | None) -> DataFrame:
