@@ -29,10 +29,10 @@ LINE_SCHEMA = "path string, line_no bigint, line string"
 
 def table_stream(spark: SparkSession, store_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """An inbox table of a store folder read as a stream of arriving files."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(store_dir)
+    return reader.parquet(f"{store_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _run(stream: DataFrame, sink, checkpoint: str) -> None:
