@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assocnet.operators import edges as ops
-from assocnet.operators import stats
+from assocnet.operators import similarity, stats
 from assocnet.sources.graphml_writer import export_graphml_per_network, read_graphml_documents
 from assocnet.plans.common import scratch_folder
 from assocnet.store import Store, write_table
@@ -231,3 +231,26 @@ LEFT JOIN np ON np.network_id = n.network_id
 """
 
 LIST_NETWORKS_SQL = "SELECT network_id, study_id FROM assoc_networks"
+
+
+def pairwise_network_overlap(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Shared associations and Jaccard similarity of every overlapping network pair."""
+    st = Store(spark, store_dir)
+    return similarity.pairwise_network_overlap(st.assoc_edges, st.assoc_networks)
+
+
+PAIRWISE_NETWORK_OVERLAP_SQL = """
+WITH p AS (
+  SELECT DISTINCT network_id, least(source, target) AS s, greatest(source, target) AS t
+  FROM assoc_edges WHERE network_id IN (SELECT network_id FROM assoc_networks)
+),
+sz AS (SELECT network_id, count(*) AS c FROM p GROUP BY 1),
+sh AS (
+  SELECT a.network_id AS network_a, b.network_id AS network_b, count(*) AS shared
+  FROM p a JOIN p b ON a.s = b.s AND a.t = b.t AND a.network_id < b.network_id
+  GROUP BY 1, 2
+)
+SELECT sh.network_a, sh.network_b, sh.shared, sa.c AS size_a, sb.c AS size_b,
+       sh.shared / (sa.c + sb.c - sh.shared) AS jaccard
+FROM sh JOIN sz sa ON sa.network_id = sh.network_a JOIN sz sb ON sb.network_id = sh.network_b
+"""
