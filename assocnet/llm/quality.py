@@ -129,7 +129,7 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_docs: int =
 
 def clean_text(text: str, frequent) -> str:
     """A text without the lines whose hashes are given."""
-    gone = set(frequent)
+    gone = set(frequent or ())
     return "\n".join(x for x in text.split("\n") if not x.strip(SPACE) or line_hash(x) not in gone)
 
 
@@ -142,7 +142,7 @@ def quality_filter(docs: DataFrame, host: str = "source", max_line_docs: int = M
 
     @F.udf("string", useArrow=True)
     def cleaned(text, gone):
-        return clean_text(text, gone)
+        return clean_text(text or "", gone)
 
     out = docs.join(verdicts, "doc_id").withColumn(
         "text", F.when(F.size("_lines") > 0, cleaned("text", "_lines")).otherwise(F.col("text"))
