@@ -32,23 +32,26 @@ SAMPLED = 3  # places in a key
 BLOCK_CHARS = 20_000_000  # benchmark text indexed at a time; more is searched in several passes
 
 
-SALTS = np.arange(1, WALKS + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+# By step, walk and word class: whether the walk goes on to the next word. Steps and classes repeat beyond the table.
+GOES_ON = np.random.default_rng(7).integers(0, 2, (512, WALKS, 4096), dtype=np.uint8)
 
 
 def embed(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """What each random walk reads of the windows at `starts`: an array of walk, window and step.
+    """What each random walk reads of the windows at `starts`: an array of step, walk and window.
 
-    At every step a walk reads a word and stays there or goes on, as a hash of
-    word, step and walk says. After the window's end it reads 0.
+    At every step a walk reads a word and stays there or goes on, by a random
+    function of step and word. After the window's end it reads 0.
     """
-    padded = np.append(words, 0)
+    padded = np.append(words, np.zeros(size + 1, words.dtype))
+    windows = padded[starts[:, None] + np.arange(size + 1)]
+    windows[:, size] = 0
+    rows, walks = np.arange(len(starts))[None, :], np.arange(WALKS)[:, None]
     at = np.zeros((WALKS, len(starts)), np.int64)
-    out = np.zeros((WALKS, len(starts), 3 * size), np.int64)
+    out = np.zeros((3 * size, WALKS, len(starts)), np.int64)
     for step in range(3 * size):
-        read = np.where(at < size, padded[np.minimum(starts + at, len(words))], 0)
-        out[:, :, step] = read
-        mixed = mix(read.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03) + SALTS * np.uint64(2 * step + 1))
-        at += (mixed >> np.uint64(40) & np.uint64(1)).astype(np.int64)
+        out[step] = read = windows[rows, at]
+        at += GOES_ON[step % 512, walks, read & 4095]
+        np.minimum(at, size, out=at)
     return out
 
 
@@ -60,7 +63,7 @@ def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     for walk in range(WALKS):
         key = np.arange(KEYS, dtype=np.uint64) + np.uint64(walk * KEYS + 1)
         for sample in range(SAMPLED):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + read[walk][:, places[walk, :, sample]])
+            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + read[places[walk, :, sample], walk].T)
         keys.append(key)
     return np.concatenate(keys, axis=1)
 
@@ -111,7 +114,7 @@ class BenchmarkIndex:
         return max(1, size - 1 - 2 * (size * self.percent // 100))
 
     def search(self, text: str) -> list[tuple[int, int, int, int]]:
-        """Items found in a text: item, first word, end and edits, the best place of each."""
+        """Items found in a text: item, first word, end and edits, one place of each, that with most keys in common."""
         words = WORD.findall(text.encode().lower())
         if not self.known or len(words) < 2:
             return []
@@ -145,12 +148,13 @@ class BenchmarkIndex:
     def _confirm(self, ids, starts, size: int, most: int, known, best) -> None:
         keys = window_keys(ids, starts, size)
         hits = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
-        for row in np.flatnonzero(hits.any(axis=1)):
+        agreeing = hits.sum(axis=1)
+        for row in np.argsort(-agreeing, kind="stable")[: np.count_nonzero(agreeing)]:
             start = int(starts[row])
             window = ids[start : start + size].tolist()
-            for k in {k for key in keys[row][hits[row]].tolist() for k in self.keys[size][key]}:
+            for k in {k for key in keys[row][hits[row]].tolist() for k in self.keys[size][key]} - best.keys():
                 edits = edit_distance(self.items[k][1], window, most)
-                if edits <= most and (k not in best or edits < best[k][0]):
+                if edits <= most:
                     best[k] = (edits, start, start + len(window))
 
 
