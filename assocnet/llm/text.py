@@ -71,6 +71,14 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def prefix_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the given stretches of a byte array, equal for equal bytes anywhere; not yet scrambled."""
+    up, down = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * down[starts]
+
+
 def word_bounds(data: np.ndarray, inside: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends (exclusive) of the words of a byte array."""
     flags = np.zeros(len(data) + 2, bool)
@@ -99,11 +107,7 @@ def word_hashes(data: bytes, inside: np.ndarray = NOT_SPACE) -> np.ndarray:
     """A 64-bit hash of every word, equal for equal words of any text."""
     found = []
     for block in _blocks(np.frombuffer(data, np.uint8), inside):
-        starts, ends = word_bounds(block, inside)
-        up, down = _powers_to(len(block) + 1)
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[block] * up[: len(block)], out=sums[1:])
-        found.append(mix((sums[ends] - sums[starts]) * down[starts]))
+        found.append(mix(prefix_hashes(block, *word_bounds(block, inside))))
     return np.concatenate(found)
 
 
