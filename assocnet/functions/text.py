@@ -23,5 +23,4 @@ def weight_text(col: Column | str) -> Column:
     Other values use Spark's shortest round-trip form ('0.25').
     """
     c = F.col(col) if isinstance(col, str) else col
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-    return F.when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
+    return F.when(c == F.rint(c), F.format_string("%.0f", c + F.lit(0.0))).otherwise(c.cast("string"))

@@ -30,15 +30,18 @@ JSON_SCHEMA = (
 
 
 
+NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+
+
 def _all_numeric(values: Column) -> Column:
-    return F.forall(values, lambda v: v.isNotNull() & v.try_cast("double").isNotNull())
+    return F.forall(values, lambda v: v.isNotNull() & v.rlike(NUMBER))
 
 
 def parse_json_docs(docs: DataFrame) -> DataFrame:
     """path, received_at, taxa, samples, cells of readable JSON documents.
 
     Readable: a JSON object with rows, columns and data lists whose values
-    are all numbers. Sparse data holds zero-based [row, column, value]
+    are all numbers or null; null cells are skipped. Sparse data holds zero-based [row, column, value]
     triples; dense data one list per row. `shape` is ignored and cells
     outside the id lists are dropped.
     """
@@ -48,7 +51,7 @@ def parse_json_docs(docs: DataFrame) -> DataFrame:
         & F.col("j.rows").isNotNull()
         & F.col("j.columns").isNotNull()
         & F.col("j.data").isNotNull()
-        & F.forall("j.data", lambda r: r.isNotNull() & _all_numeric(r))
+        & F.forall("j.data", lambda r: r.isNotNull() & _all_numeric(F.array_compact(r)))
     )
     rows, cols = F.col("j.rows"), F.col("j.columns")
     sparse = F.lower(F.coalesce(F.col("j.matrix_type"), F.lit(""))) == "sparse"
@@ -84,7 +87,9 @@ def parse_json_docs(docs: DataFrame) -> DataFrame:
     cells = F.when(sparse, sparse_cells).otherwise(dense_cells)
     # dense rows beyond the id lists were sliced away above; an empty id
     # list leaves placeholder cells with NULL ids, removed here
-    cells = F.filter(cells, lambda x: x["taxon"].isNotNull() & x["sample_id"].isNotNull())
+    cells = F.filter(
+        cells, lambda x: x["taxon"].isNotNull() & x["sample_id"].isNotNull() & x["value"].isNotNull()
+    )
     return j.select(
         "path",
         "received_at",

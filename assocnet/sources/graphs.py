@@ -41,8 +41,8 @@ def parse_graphml(docs: DataFrame) -> DataFrame:
     g = docs.where(file_extension("path") == "graphml").select(
         "path",
         "received_at",
-        F.from_xml("body", GRAPHML_SCHEMA).alias("g"),
-        F.col("body").rlike(r"</graphml>\s*$").alias("_closed"),
+        F.from_xml("body", GRAPHML_SCHEMA, {"ignoreSurroundingSpaces": "false"}).alias("g"),
+        F.col("body").rlike(r"(?s)</graphml>\s*(?:<!--(?:(?!-->).)*+-->\s*|<\?[^>]*>\s*)*$").alias("_closed"),
     )
     return g.where(F.col("g").isNotNull() & F.col("g.graph").isNotNull() & F.col("_closed")).select(
         "path",
@@ -79,7 +79,17 @@ def relabel_nodes(docs: DataFrame) -> DataFrame:
 
 
 _QUOTED = r'"[^"]*"'
-_BLOCK = r'(?:[^\[\]"]|"[^"]*")*'
+_FLAT = r'(?:[^\[\]"]++|"[^"]*+")*+'
+_NESTED = r"\[" + _FLAT + r"\]"
+# a block's fields, quoted text and blocks such as graphics [ ... ] inside it
+_BLOCK = r'(?:[^\[\]"]++|"[^"]*+"|' + _NESTED + ")*+"
+
+
+def _blocks(name: str):
+    """Texts of all blocks called `name`, without the blocks inside them."""
+    found = F.regexp_extract_all("body", F.lit(r"(?:^|\s)" + name + r"\s*\[(" + _BLOCK + r")\]"), F.lit(1))
+    inside = r'("[^"]*+")|\w+\s*' + _NESTED
+    return F.transform(found, lambda b: F.regexp_replace(b, inside, "$1"))
 
 
 def parse_gml(docs: DataFrame) -> DataFrame:
@@ -88,12 +98,12 @@ def parse_gml(docs: DataFrame) -> DataFrame:
     bare = F.regexp_replace("body", _QUOTED, '""')
     opens = F.length(bare) - F.length(F.regexp_replace(bare, r"\[", ""))
     closes = F.length(bare) - F.length(F.regexp_replace(bare, r"\]", ""))
-    g = g.where(F.col("body").rlike(r"^\s*graph\s*\[") & (opens == closes) & (opens > 0))
+    g = g.where(bare.rlike(r"^(?:[^\[]*\s)?graph\s*\[") & (opens == closes) & (opens > 0))
     return g.select(
         "path",
         "received_at",
-        F.regexp_extract_all("body", F.lit(r"(?:^|\s)node\s*\[(" + _BLOCK + r")\]"), 1).alias("nodes"),
-        F.regexp_extract_all("body", F.lit(r"(?:^|\s)edge\s*\[(" + _BLOCK + r")\]"), 1).alias("edges"),
+        _blocks("node").alias("nodes"),
+        _blocks("edge").alias("edges"),
     )
 
 
