@@ -22,13 +22,15 @@ fit into memory.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assocnet.llm.passages import later_places
-from assocnet.llm.text import prefix_hashes, mix, read_table, stored, text_function
+from assocnet.llm.text import prefix_hashes, mix, read_table, stored
 
 LENGTH = 100
 GRAM = 32
@@ -86,39 +88,62 @@ def without_spans(data: bytes, starts, ends) -> tuple[bytes, int]:
     return b"".join([*kept, data[at:]]), stretches
 
 
+def numbered(doc_id: pa.Scalar, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of one document: its id beside the given columns."""
+    arrays = [pa.array(c) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.repeat(doc_id, len(arrays[0])), *arrays], ["doc_id", *columns])
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """`anchored_runs` of every document: doc_id, key, name, start and n."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                key, name, start, n = anchored_runs((text.as_py() or "").encode())
+                made.append(numbered(doc_id, key=key, name=name, start=start.astype(np.int32), n=n.astype(np.int32)))
+            yield from pa.Table.from_batches(made).combine_chunks().to_batches() if made else ()
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {doc_id}, key long, name long, start int, n int")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans of bytes covered by strings of `LENGTH` bytes that also start earlier.
 
     Earlier means a smaller doc_id, or the same document further up. Returns
     doc_id, start and end (exclusive); spans may overlap.
     """
-    found = text_function(
-        lambda text: ([dict(zip(("key", "name", "start", "n"), r)) for r in anchored_runs(text.encode()).T.tolist()],),
-        "runs array<struct<key long, name long, start int, n int>>",
-    )
-    runs = docs.select("doc_id", found("text")["runs"].alias("runs")).select("doc_id", F.inline("runs"))
+    runs = text_runs(docs)
     shared = runs.groupBy("key").agg(F.count("*").alias("places")).where("places > 1").select("key")
-    runs = stored(runs.join(shared, "key"), "shared-anchors").withColumn("at", F.struct("doc_id", "start"))
-    whole = later_places(runs, ["key", "name"], "at").select("doc_id", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
+    runs = stored(runs.join(shared, "key"), "shared-anchors")
+    first = F.min(F.struct("doc_id", "start", "n")).alias("first")
+    names = stored(runs.groupBy("key", "name").agg(first, F.count("*").alias("places")), "run-names")
+    whole = (
+        runs.join(names.where("places > 1").select("key", "name", "first"), ["key", "name"])
+        .where(F.struct("doc_id", "start", "n") > F.col("first"))
+        .select("doc_id", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
+    )
 
-    names = runs.groupBy("key", "name").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
     several = names.groupBy("key").agg(F.count("*").alias("names")).where("names > 1").select("key")
     borders = (
         names.join(several, "key").groupBy("first.doc_id")
         .agg(F.collect_list(F.struct("key", "first.start", "first.n")).alias("runs"))
     )
 
-    @F.udf("array<struct<key long, string long, start int>>", useArrow=True)
-    def strings(text, runs):
-        data = (text or "").encode()
-        return [
-            (r["key"], h, r["start"] + k)
-            for r in runs
-            for k, h in enumerate(string_hashes(data, r["start"], r["n"]).tolist())
-        ]
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
+                data, runs = (text.as_py() or "").encode(), runs.values
+                keys, starts, numbers = (runs.field(k).to_numpy() for k in ("key", "start", "n"))
+                hashes = [string_hashes(data, start, n) for start, n in zip(starts.tolist(), numbers.tolist())]
+                places = np.concatenate([np.arange(start, start + n, dtype=np.int32) for start, n in zip(starts, numbers)])
+                yield numbered(doc_id, key=np.repeat(keys, numbers), string=np.concatenate(hashes), start=places)
 
     places = docs.select("doc_id", "text").join(borders, "doc_id")
-    places = stored(places.select("doc_id", F.inline(strings("text", "runs"))), "border-strings")
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    places = stored(places.mapInArrow(strings, f"doc_id {doc_id}, key long, string long, start int"), "border-strings")
     single = later_places(places.withColumn("at", F.struct("doc_id", "start")), ["key", "string"], "at")
     return whole.union(single.select("doc_id", "start", F.col("start") + LENGTH))
 
