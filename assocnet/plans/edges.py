@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assocnet.operators import edges as ops
 from assocnet.operators import similarity, stats
 from assocnet.sources.graphml_writer import export_graphml_per_network, read_graphml_documents
-from assocnet.plans.common import scratch_folder
+from assocnet.plans.common import new_store, scratch_folder
 from assocnet.store import Store, write_table
 
 
@@ -52,22 +52,16 @@ def match_edges(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def repair_edges(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repaired edges; with `out_dir`, also written there with recounted networks.
+    """Repaired edges, stored with recounted networks.
 
     The repaired edges, the recounted network rows and the removal report
     (reason, rows_removed) go to a new store folder; the input is untouched.
     """
     st = Store(spark, store_dir)
-    repaired = ops.repair_edges(st.assoc_edges, st.assoc_networks)
-    if out_dir:
-        write_table(repaired, out_dir, "assoc_edges")
-        fixed = Store(spark, out_dir).assoc_edges
-        write_table(stats.refresh_network_stats(fixed, st.assoc_networks), out_dir, "assoc_networks")
-        ops.repair_report(st.assoc_edges, st.assoc_networks).write.mode("errorifexists").parquet(
-            f"{out_dir.rstrip('/')}/repair_report.parquet"
-        )
-        return fixed
-    return repaired
+    fixed = new_store(spark, out_dir, "repaired", {"assoc_edges": ops.repair_edges(st.assoc_edges, st.assoc_networks)})
+    write_table(stats.refresh_network_stats(fixed.assoc_edges, st.assoc_networks), fixed.folder, "assoc_networks")
+    ops.repair_report(st.assoc_edges, st.assoc_networks).write.parquet(fixed.path("repair_report"))
+    return fixed.assoc_edges
 
 
 def export_network(spark: SparkSession, store_dir: str, networks=None) -> DataFrame:
@@ -93,13 +87,10 @@ def export_networks_graphml(spark: SparkSession, store_dir: str, out_dir: str |
 
 
 def refresh_network_stats(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recounted node and edge numbers; with `out_dir`, written as a new networks table."""
+    """Recounted node and edge numbers, written as a new networks table."""
     st = Store(spark, store_dir)
     out = stats.refresh_network_stats(st.assoc_edges, st.assoc_networks)
-    if out_dir:
-        write_table(out, out_dir, "assoc_networks")
-        return Store(spark, out_dir).assoc_networks
-    return out
+    return new_store(spark, out_dir, "recounted", {"assoc_networks": out}).assoc_networks
 
 
 def network_catalog(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ Winner choice is a window per dataset name, bounded by the files sharing it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ from assocnet.schemas import RANKS
 from assocnet.sources import biom, graphs
 from assocnet.sources import names as naming
 from assocnet.sources.names import bind_names, with_dataset_name
-from assocnet.store import Store, write_table
+from assocnet.plans.common import new_store
+from assocnet.store import Store
 
 TAXA_COLUMNS = ["taxon", "study_id", *RANKS]
 
@@ -148,59 +150,50 @@ def import_networks(
     return Imported(report, {"assoc_networks": networks, "assoc_edges": new_edges})
 
 
-def _write(imported: Imported, out_dir: str | None) -> None:
-    if out_dir:
-        for name, df in imported.tables.items():
-            write_table(df, out_dir, name)
-        imported.report.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/import_report.parquet")
+def _merge(st: Store, imported: Imported, table: str, key: str, names: Iterable[str], out_dir: str | None) -> Store:
+    """A new store folder where imported rows replace all stored ones that share a `key` with rows of `table`."""
+    replaced = imported.tables[table].select(key)
+    merged = {}
+    for name in names:
+        kept = st.table(name).join(replaced, key, "left_anti")
+        merged[name] = kept.unionByName(imported.tables[name].select(*kept.columns))
+    return new_store(st.spark, out_dir, "imported", merged)
 
 
 def import_biom_files(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import every inbox abundance table; report per file.
 
-    With `out_dir`, the imported studies' tables and the report are written
-    there as a new store folder.
+    The tables of studies are written to a new store folder, where imported
+    studies replace stored ones of the same name, with the report beside them.
     """
     st = Store(spark, store_dir)
     imp = import_biom(st.biom_docs, st.rename_map)
-    _write(imp, out_dir)
-    return imp.report
+    out = _merge(st, imp, "studies", "study_id", imp.tables, out_dir)
+    imp.report.write.parquet(out.path("import_report"))
+    return spark.read.parquet(out.path("import_report"))
 
 
 def import_network_files(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import every inbox network file; report per file."""
+    """Import every inbox network file, replacing stored networks of the same name; report per file."""
     st = Store(spark, store_dir)
     imp = import_networks(st.graph_docs, st.edgelist_lines, st.rename_map, st.source_map, st.studies, st.biom_docs)
-    _write(imp, out_dir)
-    return imp.report
+    out = _merge(st, imp, "assoc_networks", "network_id", imp.tables, out_dir)
+    imp.report.write.parquet(out.path("import_report"))
+    return spark.read.parquet(out.path("import_report"))
 
 
 def upsert_taxa(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored taxa with every imported study's rows replaced by its file's lineages."""
     st = Store(spark, store_dir)
     imp = import_biom(st.biom_docs, st.rename_map)
-    new_taxa = imp.tables["taxa"]
-    replaced = imp.tables["studies"].select("study_id").distinct()
-    merged = st.taxa.join(replaced, "study_id", "left_anti").select(*TAXA_COLUMNS).unionByName(new_taxa)
-    if out_dir:
-        write_table(merged, out_dir, "taxa")
-        return Store(spark, out_dir).taxa
-    return merged
+    return _merge(st, imp, "studies", "study_id", ["taxa"], out_dir).taxa
 
 
 def upsert_networks(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored edges with every re-sent network's rows replaced by its file's edges."""
     st = Store(spark, store_dir)
     imp = import_networks(st.graph_docs, st.edgelist_lines, st.rename_map, st.source_map, st.studies, st.biom_docs)
-    new_nets = imp.tables["assoc_networks"]
-    replaced = new_nets.select("network_id")
-    edges = st.assoc_edges.join(replaced, "network_id", "left_anti").unionByName(imp.tables["assoc_edges"])
-    if out_dir:
-        nets = st.assoc_networks.join(replaced, "network_id", "left_anti").unionByName(new_nets)
-        write_table(edges, out_dir, "assoc_edges")
-        write_table(nets, out_dir, "assoc_networks")
-        return Store(spark, out_dir).assoc_edges
-    return edges
+    return _merge(st, imp, "assoc_networks", "network_id", imp.tables, out_dir).assoc_edges
 
 
 # Reader jobs: the inbox documents as long rows.

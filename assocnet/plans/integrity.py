@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from assocnet.operators import integrity as ig
-from assocnet.store import Store, append_table, write_table
+from assocnet.plans.common import new_store, scratch_folder
+from assocnet.store import Store, append_table
 
 
 def check_foreign_keys(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -26,18 +27,19 @@ def store_integrity_report(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def _append(accepted: DataFrame, refused: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    if out_dir:
-        append_table(accepted, out_dir, name)
-        refused.write.mode("append").parquet(f"{out_dir.rstrip('/')}/refused_{name}.parquet")
+    """Append both kinds of rows; the default is a new folder under the shared checkpoint folder."""
+    out_dir = out_dir or scratch_folder(accepted.sparkSession, f"append-{name}")
+    append_table(accepted, out_dir, name)
+    refused.write.mode("append").parquet(f"{out_dir.rstrip('/')}/refused_{name}.parquet")
     return accepted
 
 
 def append_edges(spark: SparkSession, store_dir: str, batch: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
     """Validate an edge batch (default: the stored edges) and keep the good rows.
 
-    Refused rows (unknown network, NULL endpoint) carry their reason; with
-    `out_dir`, accepted rows are appended there in canonical form and the
-    refused ones recorded beside them.
+    Accepted rows are appended in canonical form to the store folder `out_dir`;
+    refused rows (unknown network, NULL endpoint) are recorded beside them with
+    their reason.
     """
     st = Store(spark, store_dir)
     accepted, refused = ig.validate_edges(batch if batch is not None else st.assoc_edges, st.assoc_networks)
@@ -63,11 +65,9 @@ def cascade_delete(
 ) -> DataFrame:
     """Delete studies with everything hanging on them; counts removed rows.
 
-    With `out_dir`, the seven remaining tables are written there as a new
-    store folder; the input store is never modified.
+    What remains of the seven tables is written as a new store folder; the
+    input store is never modified.
     """
     remaining, removed = ig.cascade_delete(Store(spark, store_dir).tables(), study_ids)
-    if out_dir:
-        for name, df in remaining.items():
-            write_table(df, out_dir, name)
+    new_store(spark, out_dir, "remaining", remaining)
     return removed

@@ -9,6 +9,7 @@ edgelist_lines, rename_map, source_map).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assocnet.schemas import PARTITION_COLUMNS, STORE_TABLES, TABLE_SCHEMAS
 
@@ -50,6 +51,14 @@ class Store:
         raise AttributeError(name)
 
 
+def _write(df: DataFrame, path: str, column: str | None, mode: str) -> None:
+    """Write Parquet, partitioned by `column`; rebalancing gives each value few files and splits large ones."""
+    if column is None:
+        df.write.mode(mode).parquet(path)
+    else:
+        df.hint("rebalance", F.col(column)).write.mode(mode).partitionBy(column).parquet(path)
+
+
 def write_table(df: DataFrame, folder: str, name: str, partitioned: bool = True) -> str:
     """Write `df` as table `name` of a new store folder; never overwrites.
 
@@ -60,10 +69,7 @@ def write_table(df: DataFrame, folder: str, name: str, partitioned: bool = True)
     schema = TABLE_SCHEMAS[name]
     out = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    writer = out.write.mode("errorifexists")
-    if partitioned and name in PARTITION_COLUMNS:
-        writer = writer.partitionBy(PARTITION_COLUMNS[name])
-    writer.parquet(path)
+    _write(out, path, PARTITION_COLUMNS.get(name) if partitioned else None, "errorifexists")
     return path
 
 
@@ -72,8 +78,5 @@ def append_table(df: DataFrame, folder: str, name: str) -> str:
     schema = TABLE_SCHEMAS[name]
     out = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    writer = out.write.mode("append")
-    if name in PARTITION_COLUMNS:
-        writer = writer.partitionBy(PARTITION_COLUMNS[name])
-    writer.parquet(path)
+    _write(out, path, PARTITION_COLUMNS.get(name), "append")
     return path
