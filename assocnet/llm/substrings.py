@@ -42,12 +42,8 @@ PIECE = "key long, name long, start int, n int, ahead int"
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the `GRAM` bytes from each place on, by doubling."""
-    h, size = mix(data.astype(np.uint64) + np.uint64(1)), 1
-    while size < GRAM:
-        h = (h[:-size] ^ (h[:-size] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + h[size:]
-        size *= 2
-    return mix(h)
+    """A hash of the `GRAM` bytes from each place on."""
+    return mix(prefix_hashes(data, slice(0, len(data) - GRAM + 1), slice(GRAM, len(data) + 1)))
 
 
 def smallest_ahead(values: np.ndarray, size: int) -> np.ndarray:
