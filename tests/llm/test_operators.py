@@ -205,3 +205,15 @@ def test_pipeline(spark, tmp_path, table):
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     texts = {r.doc_id: r.text for r in bpe.decode_documents(encoded).collect()}
     assert texts == {1: prose(1), 5: prose(5) + " [EMAIL]"}
+
+
+def test_components_follow_chains_to_their_smallest_id(spark):
+    r = random.Random(1)
+    links = [(i, i + 1) for i in range(1000, 1060)] + [(5, 3), (3, 1)]
+    links += [(a, b) for a, b in ((r.randint(10, 300), r.randint(10, 300)) for _ in range(200)) if a != b]
+    lowest = {x: x for link in links for x in link}
+    while any(lowest[a] != lowest[b] for a, b in links):
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    got = near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.id: r.component_id for r in got} == {k: v for k, v in lowest.items() if k != v}
