@@ -189,6 +189,34 @@ def validate_counts(batch: DataFrame, taxa: DataFrame, samples: DataFrame) -> tu
     )
 
 
+def validate_rows(
+    batch: DataFrame,
+    parents: dict[str, tuple[DataFrame, list[str]]],
+    key: list[str] | None = None,
+    taken: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, refused rows with the first reason) of a batch; ids compare exactly.
+
+    `parents` maps a reason to the table, and its columns, in which every row
+    must be found. `key` must be unique within the batch (all copies are
+    refused, NULLs equal) and must not stand in `taken`.
+    """
+    tagged, reasons = batch, []
+    for reason, (parent, columns) in parents.items():
+        known = parent.select(*columns).distinct().withColumn(f"_{reason}", F.lit(True))
+        tagged = tagged.join(known, columns, "left")
+        reasons.append(F.when(F.col(f"_{reason}").isNull(), reason))
+    if taken is not None:
+        tagged = tagged.join(taken.select(*key).distinct().withColumn("_taken", F.lit(True)), key, "left")
+        reasons.append(F.when(F.col("_taken"), "already_stored"))
+    if key is not None:
+        copies = batch.groupBy(*[F.col(c).alias(f"_key_{c}") for c in key]).agg(F.count("*").alias("_copies"))
+        tagged = tagged.join(copies, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key])
+        reasons.append(F.when(F.col("_copies") > 1, "repeated_key"))
+    tagged = tagged.select(*batch.columns, F.coalesce(*reasons).alias("reason"))
+    return tagged.where("reason is null").drop("reason"), tagged.where("reason is not null")
+
+
 def cascade_delete(tables: dict[str, DataFrame], study_ids: Iterable[str] | DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Remove studies with every row hanging on them.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assocnet.operators import integrity as ig
 from assocnet.plans.common import new_store, scratch_folder
+from assocnet.plans.imports import bind_study, network_summary, study_summary
 from assocnet.store import Store, append_table
 
 
@@ -60,6 +61,45 @@ def append_counts(spark: SparkSession, store_dir: str, batch: DataFrame | None =
     return _append(accepted, refused, out_dir, "abundances")
 
 
+def append_studies(spark: SparkSession, store_dir: str, batch: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Validate study summaries (default: those of the inbox) and keep new studies named once."""
+    st = Store(spark, store_dir)
+    batch = batch if batch is not None else study_summary(spark, store_dir).select("study_id", "tax_num", "sample_num")
+    return _append(*ig.validate_rows(batch, {}, ["study_id"], st.studies), out_dir, "studies")
+
+
+def append_samples(spark: SparkSession, store_dir: str, batch: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Validate samples (default: the stored ones) and keep those of known studies that are listed once."""
+    st = Store(spark, store_dir)
+    parents = {"unknown_study": (st.studies, ["study_id"])}
+    batch = batch if batch is not None else st.study_samples
+    return _append(*ig.validate_rows(batch, parents, ["study_id", "sample_id"]), out_dir, "study_samples")
+
+
+def append_sample_properties(
+    spark: SparkSession, store_dir: str, batch: DataFrame | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Validate sample properties (default: the stored ones) and keep those of known studies and samples."""
+    st = Store(spark, store_dir)
+    parents = {
+        "unknown_study": (st.studies, ["study_id"]),
+        "unknown_sample": (st.study_samples, ["study_id", "sample_id"]),
+    }
+    batch = batch if batch is not None else st.sample_props
+    return _append(*ig.validate_rows(batch, parents), out_dir, "sample_props")
+
+
+def append_networks(spark: SparkSession, store_dir: str, batch: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Validate network summaries (default: those of the inbox) and keep new networks of known studies named once."""
+    st = Store(spark, store_dir)
+    if batch is None:
+        bound = bind_study(spark, store_dir).select("path", "study_id").distinct()
+        batch = network_summary(spark, store_dir).join(bound, "path", "left")
+        batch = batch.select("network_id", "study_id", "node_num", "edge_num")
+    parents = {"unknown_study": (st.studies, ["study_id"])}
+    return _append(*ig.validate_rows(batch, parents, ["network_id"], st.assoc_networks), out_dir, "assoc_networks")
+
+
 def cascade_delete(
     spark: SparkSession, store_dir: str, study_ids: Iterable[str] | DataFrame, out_dir: str | None = None
 ) -> DataFrame:
