@@ -1,20 +1,16 @@
 """Find benchmark items in documents, also when some of their words were changed.
 
-Windows as long as the items slide over each document's words. Random walks
-over an item and over a window (the CGK embedding) turn a small edit distance
-into a small Hamming distance: both walks read the same words again soon after
-an inserted or missing one. Sampling a few places of the embedded rows gives
-keys for locality-sensitive hashing; keys are drawn until the chance of missing
-a pair is below 1 %, and each candidate is confirmed by its edit distance.
-
-Changing, dropping or adding a word touches two pairs of neighbours at most, so
-a window that matches an item shares most of its word pairs. This is tested
-first, by running counts, and loses no match.
+An item stands in a document if a stretch of it, of any length, turns into the
+item by few enough changed, added and missing words. Each such edit touches two
+pairs of neighbouring words at most, so the stretch keeps most of the item's
+word pairs. Hence three steps, none of which loses a match: items are looked up
+by their rarest pairs, so many that one must be left; their pairs are counted
+inside stretches; and where enough stand together, the edits are computed.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import reduce
 
 import numpy as np
@@ -22,101 +18,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assocnet.llm.licenses import WORD
-from assocnet.llm.text import mix, read_table, text_function
+from assocnet.llm.text import read_table, text_function
 
 EDIT_PERCENT = 20  # words of an item that may be changed, missing or added
 MIN_WORDS = 8  # shorter items are ordinary phrases and are not searched for
-WALKS = 4  # independent embeddings
-KEYS = 12  # hash keys of each embedding
-SAMPLED = 3  # places in a key
 BLOCK_CHARS = 20_000_000  # benchmark text indexed at a time; more is searched in several passes
 
 
-# By step, walk and word class: whether the walk goes on to the next word. Steps and classes repeat beyond the table.
-GOES_ON = np.random.default_rng(7).integers(0, 2, (512, WALKS, 4096), dtype=np.uint8)
+def edits_by_end(item: np.ndarray, words: np.ndarray, anywhere: bool) -> np.ndarray:
+    """Fewest edits between the item and a stretch that ends after 0, 1, 2... of the words.
 
-
-def embed(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """What each random walk reads of the windows at `starts`: an array of step, walk and window.
-
-    At every step a walk reads a word and stays there or goes on, by a random
-    function of step and word. After the window's end it reads 0.
+    The stretch starts at the first word or, if `anywhere`, where it fits best.
     """
-    padded = np.append(words, np.zeros(size + 1, words.dtype))
-    windows = padded[starts[:, None] + np.arange(size + 1)]
-    windows[:, size] = 0
-    rows, walks = np.arange(len(starts))[None, :], np.arange(WALKS)[:, None]
-    at = np.zeros((WALKS, len(starts)), np.int64)
-    out = np.zeros((3 * size, WALKS, len(starts)), np.int64)
-    for step in range(3 * size):
-        out[step] = read = windows[rows, at]
-        at += GOES_ON[step % 512, walks, read & 4095]
-        np.minimum(at, size, out=at)
-    return out
-
-
-def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Hash keys of the windows, one row for each: sampled places of each walk's reading."""
-    read = embed(words, starts, size).astype(np.uint64)
-    places = np.random.default_rng(size).integers(0, 2 * size, (WALKS, KEYS, SAMPLED))
-    keys = []
-    for walk in range(WALKS):
-        key = np.arange(KEYS, dtype=np.uint64) + np.uint64(walk * KEYS + 1)
-        for sample in range(SAMPLED):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + read[places[walk, :, sample], walk].T)
-        keys.append(key)
-    return np.concatenate(keys, axis=1)
-
-
-def edit_distance(a: list[int], b: list[int], most: int) -> int:
-    """Words changed, added or missing between a and b; `most` + 1 if there are more."""
-    if a == b:
-        return 0
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        low, high = max(1, i - most), min(len(b), i + most)
-        before, row = row, [most + 1] * (len(b) + 1)
-        row[0] = i
-        for j in range(low, high + 1):
-            row[j] = min(before[j - 1] + (x != b[j - 1]), before[j] + 1, row[j - 1] + 1)
-        if min(row[low - 1 : high + 1]) > most:
-            return most + 1
-    return min(row[-1], most + 1)
+    steps = np.arange(len(item) + 1)
+    column, out = steps, [len(item)]
+    for n, word in enumerate(words.tolist(), 1):
+        now = np.append(0 if anywhere else n, np.minimum(column[:-1] + (item != word), column[1:] + 1))
+        column = np.minimum.accumulate(now - steps) + steps
+        out.append(column[-1])
+    return np.array(out)
+
+
+def nearest_stretch(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
+    """Edits, start and end of the first stretch of fewest edits; of overlapping ones the widest."""
+    by_end = edits_by_end(item, words, True)
+    end = int(np.argmin(by_end))
+    edits = int(by_end[end])
+    while end < len(words) and by_end[end + 1] == edits:
+        end += 1
+    before = words[max(0, end - len(item) - edits) : end]
+    by_length = edits_by_end(item[::-1], before[::-1], False)
+    return edits, end - int(np.flatnonzero(by_length == edits)[-1]), end
 
 
 class BenchmarkIndex:
-    """Items by hash key, for one block of a benchmark."""
+    """Items by their rarest word pairs, for one block of a benchmark."""
 
     def __init__(self, items: list[tuple[int, str]], percent: int = EDIT_PERCENT):
-        self.percent, self.numbers, self.keys, self.items = percent, {}, defaultdict(dict), []
-        sizes = defaultdict(set)
+        self.numbers, self.items, self.by_pair, self.always = {}, [], defaultdict(list), []
         for item_id, text in items:
             words = WORD.findall((text or "").encode().lower())
             if len(words) >= MIN_WORDS:
                 ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64)
-                for key in window_keys(ids, np.zeros(1, np.int64), len(ids))[0].tolist():
-                    self.keys[len(ids)].setdefault(key, []).append(len(self.items))
-                for pair in self.pairs(ids).tolist():
-                    sizes[pair].add(len(ids))
-                self.items.append((item_id, ids.tolist()))
-        self.sizes = dict(sizes)
-        self.known_pairs = np.array(sorted(sizes), np.int64)
-        self.known = {size: np.array(sorted(keys), np.uint64) for size, keys in self.keys.items()}
-        self.fewest = min((self.shared_pairs(size) for size in self.known), default=0)
+                self.items.append((item_id, ids, set(self.pairs(ids).tolist()), len(ids) * percent // 100))
+        held = Counter(pair for _, _, own, _ in self.items for pair in own)
+        for k, (_, ids, _, most) in enumerate(self.items):
+            rarest = sorted(self.pairs(ids).tolist(), key=held.__getitem__)[: 2 * most + 1]
+            for pair in set(rarest):
+                self.by_pair[pair].append(k)
+            if len(rarest) <= 2 * most:  # so many edits may leave no pair
+                self.always.append(k)
+        self.known_pairs = np.array(sorted(held), np.int64)
+        self.fewest = min((len(ids) - 1 - 2 * most for _, ids, _, most in self.items), default=0)
 
     @staticmethod
     def pairs(ids: np.ndarray) -> np.ndarray:
         """A number for each pair of neighbouring words."""
         return ids[:-1] << 32 | ids[1:]
 
-    def shared_pairs(self, size: int) -> int:
-        """Word pairs that a matching window shares with an item of `size` words at least."""
-        return max(1, size - 1 - 2 * (size * self.percent // 100))
-
     def search(self, text: str) -> list[tuple[int, int, int, int]]:
-        """Items found in a text: item, first word, end and edits, one place of each, that with most keys in common."""
+        """Items found in a text: item, first word, end and edits, one place of each, that with fewest edits."""
         words = WORD.findall(text.encode().lower())
-        if not self.known or len(words) < 2:
+        if not self.items or not words:
             return []
         number = self.numbers.get
         ids = np.array([number(w, 0) for w in words], np.int64)
@@ -126,36 +89,36 @@ class BenchmarkIndex:
         places = places[self.known_pairs[at] == pairs[places]]
         if len(places) < self.fewest:
             return []
-        by_size = defaultdict(list)
+        standing = defaultdict(list)
         for place, pair in zip(places.tolist(), pairs[places].tolist()):
-            for size in self.sizes[pair]:
-                by_size[size].append(place)
-        best: dict[int, tuple[int, int, int]] = {}
-        for size, held in by_size.items():
-            if len(held) < self.shared_pairs(size):
-                continue
-            shared = np.zeros(len(ids) + 1, np.int64)
-            shared[np.array(held) + 1] = 1
-            shared = np.cumsum(shared)
-            most = size * self.percent // 100
-            first = np.arange(max(0, len(ids) - (size - most) + 1))
-            inside = shared[np.minimum(first + size - 1, len(ids))] - shared[first]
-            starts = np.flatnonzero(inside >= self.shared_pairs(size))
-            for part in range(0, len(starts), 4096):
-                self._confirm(ids, starts[part : part + 4096], size, most, self.known[size], best)
-        return [(self.items[k][0], start, end, edits) for k, (edits, start, end) in sorted(best.items())]
-
-    def _confirm(self, ids, starts, size: int, most: int, known, best) -> None:
-        keys = window_keys(ids, starts, size)
-        hits = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
-        agreeing = hits.sum(axis=1)
-        for row in np.argsort(-agreeing, kind="stable")[: np.count_nonzero(agreeing)]:
-            start = int(starts[row])
-            window = ids[start : start + size].tolist()
-            for k in {k for key in keys[row][hits[row]].tolist() for k in self.keys[size][key]} - best.keys():
-                edits = edit_distance(self.items[k][1], window, most)
-                if edits <= most:
-                    best[k] = (edits, start, start + len(window))
+            standing[pair].append(place)
+        found = []
+        for k in sorted({k for pair in standing for k in self.by_pair.get(pair, ())}.union(self.always)):
+            item_id, item, own, most = self.items[k]
+            spots = [nearest_stretch(item, ids[a:b]) + (a,) for a, b in self._areas(item, own, most, standing, len(ids))]
+            edits, start, end, a = min(spots, default=(most + 1, 0, 0, 0), key=lambda spot: spot[0])
+            if edits <= most:
+                found.append((item_id, a + start, a + end, edits))
+        return found
+
+    @staticmethod
+    def _areas(item, own: set, most: int, standing: dict, n_words: int) -> list[tuple[int, int]]:
+        """Parts of a text, apart from each other, that hold every stretch with enough of the item's pairs."""
+        needed, longest = len(item) - 1 - 2 * most, len(item) + most
+        if needed < 1:
+            return [(0, n_words)]
+        shared = own.intersection(standing)
+        if sum(len(standing[pair]) for pair in shared) < needed:
+            return []
+        places = sorted(place for pair in shared for place in standing[pair])
+        areas = []
+        for first, last in zip(places, places[needed - 1 :]):
+            if last + 2 - first <= longest:
+                start, end = max(0, last + 2 - longest), min(n_words, first + longest)
+                if areas and start <= areas[-1][1]:
+                    start = areas.pop()[0]
+                areas.append((start, end))
+        return areas
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:

@@ -131,6 +131,22 @@ def test_benchmark_items_are_found_with_edits(spark, table):
     assert contamination.find_contamination(table(rows), benchmark.where("item_id > 97")).collect() == []
 
 
+def test_benchmark_items_are_found_with_every_allowed_edit():
+    """Items with as many words dropped, added or replaced as allowed, inside longer texts."""
+    r = random.Random("items")
+    for size in (8, 15, 40, 59, 200, 500):
+        items = [(k, " ".join(r.choice(WORDS) for _ in range(size))) for k in range(8)]
+        index = contamination.BenchmarkIndex(items)
+        for k, text in items:
+            for kind in ("dropped", "added", "replaced"):
+                words, most = text.split(), size // 5
+                for at in sorted(r.sample(range(1, size - 1), most), reverse=True):
+                    words[at : at + (kind != "added")] = [] if kind == "dropped" else ["new"]
+                found = index.search(f"{prose(k, 48)} {' '.join(words)} {prose(k + 50, 48)}")
+                assert [x[0] for x in found] == [k] and found[0][3] <= most
+                assert found[0][1] <= 48 + 1 and found[0][2] >= 48 + len(words) - 1
+
+
 def test_personal_data_model_on_held_out_sentences():
     weights, right = pii.trained_weights(), 0
     cases = pii.training_texts(300, seed=9)
