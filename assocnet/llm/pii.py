@@ -17,6 +17,7 @@ import hashlib
 import math
 import random
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +41,7 @@ REGION = re.compile(
 )
 ATOM = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 MAX_ATOMS = 24  # of one entity
+BLOCK_ATOMS = 1000  # scored at a time
 CONTEXT = 24  # letters before a stretch that may name its kind
 CUES = {
     "email": ("mail", "contact", "write"),
@@ -108,31 +110,49 @@ def span_features(span: str, before: str) -> list[float]:
     ]
 
 
-def lattice(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Borders of the atoms of a stretch, candidate spans as pairs of borders, and their features."""
-    borders = [start + m.start() for m in ATOM.finditer(text[start:end])] + [end]
-    before = text[max(0, start - CONTEXT) : start]
+def atom_borders(text: str, start: int, end: int) -> list[int]:
+    return [start + m.start() for m in ATOM.finditer(text[start:end])] + [end]
+
+
+def candidates(text: str, borders: list[int], first: int, last: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Candidate spans that start at the borders `first` to `last` (exclusive), as pairs of borders, and their features."""
+    before = text[max(0, borders[0] - CONTEXT) : borders[0]]
     spans = [
         (i, j)
-        for i in range(len(borders) - 1)
+        for i in range(first, min(last, len(borders) - 1))
         for j in range(i + 1, min(len(borders), i + MAX_ATOMS + 1))
         if borders[j] - borders[i] >= 7 and text[borders[i]] not in " .-/:)" and text[borders[j] - 1] not in " .-/:(+"
     ]
     features = [span_features(text[borders[i] : borders[j]], before) for i, j in spans]
-    return borders, spans, np.array(features, float).reshape(len(spans), -1)
+    return spans, np.array(features, float).reshape(len(spans), -1)
 
 
-def best_segments(borders: list[int], spans: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[str, int, int]]:
-    """The segmentation of highest total score; atoms outside entities score nothing."""
-    best, back, by_end = [0.0] * len(borders), [None] * len(borders), {}
-    for k, (i, j) in enumerate(spans):
-        by_end.setdefault(j, []).append((i, k))
-    for j in range(1, len(borders)):
-        best[j] = best[j - 1]
-        for i, k in by_end.get(j, ()):
-            kind = int(np.argmax(scores[k]))
-            if best[i] + scores[k][kind] > best[j]:
-                best[j], back[j] = best[i] + scores[k][kind], (i, kind)
+def lattice(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
+    """Borders of the atoms of a stretch, candidate spans as pairs of borders, and their features."""
+    borders = atom_borders(text, start, end)
+    return borders, *candidates(text, borders, 0, len(borders))
+
+
+def best_path(borders: list[int], blocks: Iterable[tuple[list[tuple[int, int]], np.ndarray]]) -> list[tuple[str, int, int]]:
+    """The segmentation of highest total score; atoms outside entities score nothing.
+
+    `blocks` are spans and their scores, ordered by the spans' starts.
+    """
+    best, back, settled = [0.0] * len(borders), [None] * len(borders), 0
+
+    def settle(to: int) -> None:
+        for j in range(settled + 1, to + 1):
+            if best[j] <= best[j - 1]:
+                best[j], back[j] = best[j - 1], None
+
+    for spans, scores in blocks:
+        for (i, j), row in zip(spans, scores):
+            settle(i)
+            settled = max(settled, i)
+            kind = int(np.argmax(row))
+            if best[i] + row[kind] > best[j]:
+                best[j], back[j] = best[i] + row[kind], (i, kind)
+    settle(len(borders) - 1)
     found, j = [], len(borders) - 1
     while j > 0:
         if back[j] is None:
@@ -144,6 +164,18 @@ def best_segments(borders: list[int], spans: list[tuple[int, int]], scores: np.n
     return found[::-1]
 
 
+def best_segments(borders: list[int], spans: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[str, int, int]]:
+    """The best segmentation of a stretch whose spans are all scored."""
+    return best_path(borders, [(spans, scores)])
+
+
+def segments(text: str, start: int, end: int, weights: np.ndarray) -> list[tuple[str, int, int]]:
+    """The best segmentation of a stretch of any length; spans are scored in blocks, so memory stays small."""
+    borders = atom_borders(text, start, end)
+    blocks = (candidates(text, borders, at, at + BLOCK_ATOMS) for at in range(0, len(borders) - 1, BLOCK_ATOMS))
+    return best_path(borders, ((spans, features @ weights) for spans, features in blocks if spans))
+
+
 def training_texts(n: int, seed: int = 0) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """Made-up sentences with the personal data that they hold."""
     r = random.Random(seed)
@@ -226,17 +258,13 @@ def trained_weights(n: int = 400, steps: int = 60, seed: int = 0) -> np.ndarray:
 
 
 def find_spans(text: str, weights: np.ndarray) -> tuple[list, list]:
-    """Strict spans, and all spans: those of the field join where they touch no strict one."""
+    """Strict spans, and all spans: the field adds those that it finds between strict ones."""
     strict = strict_spans(text)
-    taken, passed, added = sorted((a, b) for _, a, b in strict), 0, []
-    for m in REGION.finditer(text):
-        while passed < len(taken) and taken[passed][1] <= m.start():
-            passed += 1
-        if passed < len(taken) and taken[passed][0] < m.end():
-            continue
-        for at in range(m.start(), m.end(), 400):
-            borders, spans, features = lattice(text, at, min(m.end(), at + 400))
-            added += best_segments(borders, spans, features @ weights)
+    added, free = [], 0
+    for start, end in [*sorted((a, b) for _, a, b in strict), (len(text), len(text))]:
+        for m in REGION.finditer(text, free, max(free, start)):
+            added += segments(text, *m.span(), weights)
+        free = max(free, end)
     order = {kind: k for k, kind in enumerate(KINDS)}
     return strict, sorted(strict + added, key=lambda x: (order[x[0]], x[1]))
 

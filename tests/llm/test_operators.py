@@ -171,6 +171,15 @@ def test_masked_texts_hold_no_personal_data(table):
     assert {r.doc_id: r.text for r in masked.collect()} == {1: "Write to [EMAIL] or call [PHONE] now.", 2: None}
 
 
+def test_every_number_of_a_stretch_is_masked():
+    """Numbers beside well-formed ones, and long lists of numbers; all are made up for the test."""
+    weights = pii.trained_weights()
+    assert pii.mask_text("Call +1 555 010 0199 / 555 010 0142 now", weights) == "Call [PHONE] / [PHONE] now"
+    assert pii.mask_text("Call 10.0.0.1 (555) 010-0142 now", weights) == "Call [IP] [PHONE] now"
+    numbers = [f"555-010-{k:04}" for k in range(300)]
+    assert pii.mask_text("Call " + " / ".join(numbers), weights) == "Call " + " / ".join(["[PHONE]"] * 300)
+
+
 def test_secrets_and_random_strings(table):
     """The credentials are made up for the test."""
     r = random.Random(1)
