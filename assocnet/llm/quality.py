@@ -1,11 +1,10 @@
 """Quality rules for documents, with line counts over the whole corpus.
 
 Lines are normalised (lower case, digits as 0, signs dropped) and hashed. For
-each host the documents that hold a line are counted; a line above the limits
+each host the documents that hold a line are counted; a line above the limit
 is page furniture and is removed, and a document that has too little left is
-rejected. Copies of one page also share all their lines. They are told apart
-from furniture by what surrounds the line: documents count once for each
-different rest, and a line that mostly comes with the same rest is kept.
+rejected. Copies of one page also share all their lines, so documents with the
+same set of normalised lines count once.
 """
 
 from __future__ import annotations
@@ -26,7 +25,8 @@ DIGITS = re.compile(r"\d")
 
 MIN_WORDS = 10  # of a document, and of what is left without frequent lines
 MAX_REPEAT_PERCENT = 20  # words in repeated 5-word windows
-MAX_LINE_DOCS = 30  # documents of one host, different in the rest, that may share a line
+MAX_LINE_PERCENT = 5  # of a host's different documents that may share a line
+MAX_LINE_DOCS = 30  # that may share a line on any host, however small
 WINDOW = 5
 
 
@@ -56,7 +56,7 @@ def line_hash(line: str) -> int:
 
 
 def measure(text: str) -> tuple:
-    """Counts of one text, and hash, words and rest of each distinct line with words."""
+    """Counts of one text, a hash of its set of lines, and hash and words of each distinct line with words."""
     data = text.encode()
     hashes = word_hashes(data)
     n_words = len(hashes)
@@ -66,30 +66,30 @@ def measure(text: str) -> tuple:
     for x in lines:
         key = line_hash(x)
         counted[key] = counted.get(key, 0) + len([w for w in re.split(r"[\x20\t\n\x0b\x0c\r]+", x) if w])
-    low = sorted(counted)[:2]
-    found = [(key, words, low[key == low[0]] if len(low) > 1 else key) for key, words in counted.items()]
+    page = xxhash.xxh64_intdigest(np.array(sorted(counted), np.int64).tobytes()) - (1 << 63)
     return (
         n_words, len(text) - spaces, len(SYMBOLS.findall(text)), len(lines) - len(set(lines)),
-        repeated_words(hashes), found,
+        repeated_words(hashes), page, [*counted.items()],
     )
 
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "lines array<struct<line long, words int, rest long>>"
+    "page long, lines array<struct<line long, words int>>"
 )
 
 
-def frequent_lines(lines: DataFrame, max_line_docs: int = MAX_LINE_DOCS) -> DataFrame:
+def frequent_lines(measured: DataFrame, max_line_docs: int = MAX_LINE_DOCS) -> DataFrame:
     """Host and hash of lines above the limit.
 
-    `lines` has host, line and rest, once for each line and document. Both
-    counts combine before their shuffle, so a line that most documents hold
-    costs no more than any other.
+    `measured` has host, page and lines of each document. All counts combine
+    before their shuffle, so a line that most documents hold costs no more than
+    any other.
     """
-    by_rest = lines.groupBy("host", "line", "rest").agg(F.count("*").alias("docs"))
-    by_line = by_rest.groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("docs").alias("docs"))
-    return by_line.where(f"different > {int(max_line_docs)} and 2 * different > docs").select("host", "line")
+    pages = measured.groupBy("host", "page").agg(F.count("*")).groupBy("host").agg(F.count("*").alias("pages"))
+    lines = measured.select("host", "page", F.inline("lines")).groupBy("host", "line", "page").agg(F.count("*"))
+    by_line = lines.groupBy("host", "line").agg(F.count("*").alias("different")).where(f"different > {int(max_line_docs)}")
+    return by_line.join(pages, "host").where(f"100 * different > {MAX_LINE_PERCENT} * pages").select("host", "line")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_line_docs: int = MAX_LINE_DOCS) -> DataFrame:
@@ -112,7 +112,7 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_docs: int =
     )
     lines = measured.select("doc_id", "host", F.inline("lines"))
     removed = (
-        lines.join(frequent_lines(lines, max_line_docs), ["host", "line"])
+        lines.join(frequent_lines(measured, max_line_docs), ["host", "line"])
         .groupBy("doc_id")
         .agg(F.sum("words").alias("removed"), F.collect_set("line").alias("frequent"))
     )

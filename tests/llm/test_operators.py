@@ -209,6 +209,15 @@ def test_lines_of_a_host_go_and_copies_stay(table):
     assert kept == {k: prose(k) for k in range(40)} | {100 + k: prose(99) for k in range(50)}
 
 
+def test_menus_of_many_lines_go_and_lines_of_few_pages_stay(table):
+    """A menu longer than its pages is removed; a line on 40 of 1,000 pages is kept."""
+    menu = "\n".join(f"{WORDS[2 * k]} {WORDS[2 * k + 1]} menu" for k in range(20))
+    rows = [(k, f"{menu}\nshort {WORDS[k]}\nnote {WORDS[k + 1]}") for k in range(60)]
+    assert quality.quality_filter(table(rows)).collect() == []
+    rows = [(k, ("See also the next page.\n" if k < 40 else "") + prose(k, 24)) for k in range(1000)]
+    assert {r.doc_id: r.text for r in quality.quality_filter(table(rows)).collect()} == dict(rows)
+
+
 def test_addresses(spark):
     found = {
         "http://www.Example.com/en/a?x=/en/": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
