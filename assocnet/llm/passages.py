@@ -1,8 +1,10 @@
 """Remove passages that repeat across documents, sentence by sentence.
 
-A window slides over the sentences of every document and hashes each run of
-consecutive sentences. Runs are joined over the whole corpus; the first place
-of a run stays, and the sentences that any later place covers are removed.
+A window slides over the sentences of every document and hashes the shortest
+runs of consecutive sentences that start or end with each of them. Together
+these cover every sentence of any longer run. Runs are joined over the whole
+corpus; the first place of a run stays, and the sentences that any later place
+covers are removed.
 """
 
 from __future__ import annotations
@@ -18,23 +20,39 @@ from assocnet.llm.text import read_table, stored, text_function
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+|$)\s*")
 MIN_SENTENCES = 2
 MIN_WORDS = 20  # of a run, so that short set phrases stay
+LONG_SENTENCE = 50  # words of a sentence that counts as a run by itself
 
 
 def sentence_runs(text: str, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
-    """From each sentence on the shortest run with enough sentences and words: hash, start and end."""
+    """Hash, start and end of the shortest runs with enough sentences and words, and of long sentences.
+
+    There is one run from each sentence on and one up to each sentence, if the text has enough there.
+    """
     found = [(m.start(), m.end(), m[0].split()) for m in SENTENCE.finditer(text) if m.end() > m.start()]
     found = [x for x in found if x[2]]
-    runs, last, words = [], 0, 0
+    counts = [len(x[2]) for x in found]
+    runs = {(k, k + 1) for k, n in enumerate(counts) if n >= max(LONG_SENTENCE, min_words)}
+    last, words = 0, 0
     for first in range(len(found)):
         while last < len(found) and (last - first < min_sentences or words < min_words):
-            words += len(found[last][2])
+            words += counts[last]
             last += 1
         if last - first < min_sentences or words < min_words:
             break
-        content = " ".join(" ".join(s[2]) for s in found[first:last])
-        runs.append((xxhash.xxh64_intdigest(content) - (1 << 63), found[first][0], found[last - 1][1]))
-        words -= len(found[first][2])
-    return runs
+        runs.add((first, last))
+        words -= counts[first]
+    first, words = 0, 0
+    for last in range(1, len(found) + 1):
+        words += counts[last - 1]
+        while last - first > min_sentences and words - counts[first] >= min_words:
+            words -= counts[first]
+            first += 1
+        if last - first >= min_sentences and words >= min_words:
+            runs.add((first, last))
+    joined = [" ".join(x[2]) for x in found]
+    return [
+        (xxhash.xxh64_intdigest(" ".join(joined[a:b])) - (1 << 63), found[a][0], found[b - 1][1]) for a, b in sorted(runs)
+    ]
 
 
 def later_places(places: DataFrame, key: list[str], at: str) -> DataFrame:
@@ -64,7 +82,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove from each document the sentences of repeated runs that stand elsewhere before.
 
-    A run has `min_sentences` and `min_words` at least. Before means a smaller
+    A run has `min_sentences` and `min_words` at least, or is one sentence of
+    50 words or more. Before means a smaller
     doc_id, or the same document further up. Returns doc_id, text (what is
     left), n_removed (letters) and n_spans (repeated runs). A null text stays
     null and an empty one empty; blanks and line ends between words don't count

@@ -117,6 +117,21 @@ def test_repeated_passage_goes_from_later_documents(table):
     assert [i for i, r in got.items() if r.n_removed] == [2]
 
 
+def test_repeated_passages_go_to_their_last_sentence(table):
+    """The end of a passage goes although it is short, and so does a single long sentence."""
+    long = " ".join(WORDS[:60]) + "."
+    shared = " ".join(WORDS[100:130]) + ". " + " ".join(WORDS[130:160]) + ". Short end here."
+    rows = [(1, f"{shared} {prose(1)}"), (2, f"{prose(2)}\n{shared} {prose(3)}"), (3, f"{long} {prose(4)}"), (4, f"{prose(5)}\n{long}")]
+    got = {r.doc_id: r.text for r in passages.remove_repeated_passages(table(rows)).collect()}
+    assert got == {1: rows[0][1], 2: f"{prose(2)}\n{prose(3)}", 3: rows[2][1], 4: prose(5) + "\n"}
+    for seed in range(200):
+        r = random.Random(seed)
+        sentences = [" ".join(["w"] * r.choice([1, 4, 9, 15, 30])) + ". " for _ in range(r.randint(2, 9))]
+        text = "".join(sentences)
+        covered = {k for _, start, end in passages.sentence_runs(text) for k in range(start, end)}
+        assert len(covered) == (len(text) if len(text.split()) >= 20 else 0)
+
+
 def test_benchmark_items_are_found_with_edits(spark, table):
     items = [(k, prose(500 + k, 36)) for k in range(20)] + [(98, None), (99, "too short")]
     rows = [(k, prose(k)) for k in range(20)] + ODD
