@@ -90,6 +90,18 @@ def test_near_duplicate_groups_equal_brute_force(table):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+def test_short_texts_are_not_ruled_out_by_their_signatures(spark):
+    """Sets of five and four shingles with four in common, whose signatures happen to differ in many bins."""
+    r, rows = np.random.default_rng(1), []
+    while not rows:
+        one = np.sort(r.integers(0, 2**63, 5, dtype=np.uint64) * np.uint64(2))
+        marks = [near_duplicates.marks(x) for x in (one, one[1:])]
+        if np.count_nonzero(marks[0] == marks[1]) < near_duplicates.LEAST_MARKS:
+            rows = [(k, 5 - k, m.tolist()) for k, m in enumerate(marks)]
+    members = spark.createDataFrame(rows, "doc_id long, n_shingles long, marks array<int>")
+    assert near_duplicates.likely(spark.createDataFrame([(0, 1)], "a long, b long"), members).count() == 1
+
+
 def test_removed_strings_equal_brute_force(table):
     base, rows = "".join(random.choice("abcdef \n") for _ in range(1500)), [(0, "y" * 300), (1, "ab" * 200), *ODD[:4]]
     for i in range(2, 60):
