@@ -90,6 +90,14 @@ def test_near_duplicate_groups_equal_brute_force(table):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+def test_pairs_among_many_pages_of_one_template_are_found(table):
+    """Two pages have little text besides the template and are linked by it; the others differ too much."""
+    template = prose(700, 240)
+    rows = [(k, f"{template} {prose(1000 + k, 24 if k in (150, 220) else 48)}") for k in range(300)]
+    got = near_duplicates.group_documents(table(rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 150 if i == 220 else i for i, _ in rows}
+
+
 def test_short_texts_are_not_ruled_out_by_their_signatures(spark):
     """Sets of five and four shingles with four in common, whose signatures happen to differ in many bins."""
     r, rows = np.random.default_rng(1), []
