@@ -1,17 +1,17 @@
 """Remove long byte strings that repeat anywhere in the corpus, exactly.
 
-The work follows induced suffix sorting, as far as repeats of `LENGTH` bytes
-need it. Sorting every suffix would take many times the corpus in disk space,
-so only sampled suffixes are sorted and the rest is induced from them:
+Repeats are found by hashed anchors, not by a suffix array: there is no order of
+suffixes, no common-prefix lengths and no induced sorting. An array of all
+suffixes would take 8 bytes or more of disk for every byte of text.
 
 1. Every string of `LENGTH` bytes has an anchor: the place in it whose next
    `GRAM` bytes have the smallest hash. Equal strings have the same anchor, and
-   neighbouring strings mostly share theirs, so one sampled suffix stands for a
+   neighbouring strings mostly share theirs, so one anchor stands for a
    run of some 35 start places.
 2. Spark's external sort brings equal anchors together, wherever they are.
    Anchors that occur once end here; their strings are unique.
 3. Runs get a name: the hash of all bytes that the run's strings cover. All
-   strings of a run whose name stands earlier are repeats, by induction.
+   strings of a run whose name stands earlier are repeats.
 4. What is left are runs with equal anchors but other names, at the borders of
    repeats. They are cut into slices of up to `SLICE` places, and sorted again by
    the bytes that all strings of a slice have in common. Slices have names too.
