@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 
 import duckdb
 
-TABLES = [
-    "studies", "taxa", "study_samples", "sample_props", "abundances", "assoc_networks", "assoc_edges",
-]
-
 
 def _norm(v):
     if isinstance(v, float):
@@ -25,8 +23,9 @@ def _norm(v):
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for path in glob.glob(f"{folder}/*.parquet"):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}{'/*' * os.path.isdir(path)}')")
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
