@@ -102,7 +102,7 @@ def name_likeness(value: Column) -> Column:
 
     def battery(alphabet: str, fold: bool) -> Column:
         size = len(alphabet)
-        symbols = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.substring(value, i, F.lit(1)))
+        symbols = F.split(value, "")
 
         def tests(symbols: Column) -> Column:
             counts = F.transform(F.array_distinct(symbols), lambda s: n - F.length(F.replace(value, s)))
@@ -188,13 +188,15 @@ def joined_spans(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
 
+def spans_of_kind(spans: str, kind: str) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda x: x["kind"] == KINDS.index(kind))).cast("long")
+
+
 def secret_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and spans of credentials for every document."""
     found = find_secrets(read_table(spark, folder, "documents"))
-    counts = [
-        F.size(F.filter("strict", lambda x, at=at: x["kind"] == at)).cast("long").alias(f"n_{kind}")
-        for at, kind in enumerate(PATTERNS)
-    ]
+    counts = [spans_of_kind("strict", kind).alias(f"n_{kind}") for kind in PATTERNS]
     return found.select(
         "doc_id", *counts, F.sha2(joined_spans("strict"), 256).alias("base_sha256"), joined_spans("spans").alias("spans")
     )
