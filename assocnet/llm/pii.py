@@ -79,7 +79,7 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """Well-formed personal data: (kind, start, end), by kind, then start."""
     found = [("email", *span) for span in email_spans(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = only_digits(m[0]) if len(m[0]) < 40 else ""
