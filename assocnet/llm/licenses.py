@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def _search_plan(error_share: float):
 
 def find_notices(words: bytes, error_share: float = ERROR_SHARE) -> list[tuple[str, int, int, int]]:
     """Notices in blank-joined lower-case words: (label, start, end, errors), offsets in bytes."""
-    found = {}
+    found, framed = {}, b" " + words + b" "
     for notice, label, errors, parts, pattern in _search_plan(error_share):
         windows = []
         for offset, seed in parts:
@@ -78,10 +79,16 @@ def find_notices(words: bytes, error_share: float = ERROR_SHARE) -> list[tuple[s
         for start, end in sorted(set(windows)):
             if end <= reached:
                 continue
-            hit = pattern.search(words, start, end)
-            if hit and hit.end() > reached:
-                reached = hit.end()
-                found[label, hit.start()] = (label, hit.start(), hit.end(), sum(hit.fuzzy_counts))
+            at = framed.find(f" {notice} ".encode(), start, end + 2)
+            if at >= 0:
+                hit = (at, at + len(notice), 0)
+            elif fuzzy := pattern.search(words, start, end):
+                hit = (*fuzzy.span(), sum(fuzzy.fuzzy_counts))
+            else:
+                continue
+            if hit[1] > reached:
+                reached = hit[1]
+                found[label, hit[0]] = (label, *hit)
     return sorted(found.values(), key=lambda x: (x[1], x[0]))
 
 
@@ -90,16 +97,18 @@ def scan(text: str, error_share: float = ERROR_SHARE) -> tuple:
     words = WORD.findall(text.encode().lower())
     joined = b" ".join(words)
     framed = b" " + joined + b" "
+    first_letters = np.cumsum([0, *(len(w) + 1 for w in words)])
+    word_at = lambda at: int(np.searchsorted(first_letters, at, "right")) - 1
     starts, base = [], set()
     for phrase, label in PHRASES.items():
         phrase = f" {phrase} ".encode()
         at = framed.find(phrase)
         while at >= 0:
-            starts.append(framed.count(b" ", 0, at))
+            starts.append(word_at(at))
             base.add(label)
             at = framed.find(phrase, at + 1)
     notices = find_notices(joined, error_share)
-    spans = [(label, joined.count(b" ", 0, a), joined.count(b" ", 0, b) + 1, errors) for label, a, b, errors in notices]
+    spans = [(label, word_at(a), word_at(b) + 1, errors) for label, a, b, errors in notices]
     score = 1.0 if base else max((1 - errors / (b - a) for _, a, b, errors in notices), default=0.0)
     return (
         len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
