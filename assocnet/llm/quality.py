@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,20 +137,20 @@ def clean_text(text: str, frequent) -> str:
 def quality_filter(docs: DataFrame, host: str = "source", max_line_docs: int = MAX_LINE_DOCS) -> DataFrame:
     """Keep good documents, without their frequent lines; all columns stay.
 
-    Where the table has a column n_chars, it follows the changed texts.
+    Where the table has a column n_chars, it follows the changed texts. Only
+    texts that hold frequent lines pass through Python.
     """
     verdicts = judge_documents(docs, host, max_line_docs).where("kept").select("doc_id", F.col("frequent").alias("_lines"))
 
-    @F.udf("string", useArrow=True)
-    def cleaned(text, gone):
-        return clean_text(text or "", gone)
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, gone: pd.Series) -> pd.Series:
+        return pd.Series([clean_text(t, g) for t, g in zip(texts, gone)], dtype=object)
 
-    out = docs.join(verdicts, "doc_id").withColumn(
-        "text", F.when(F.size("_lines") > 0, cleaned("text", "_lines")).otherwise(F.col("text"))
-    )
+    judged = docs.join(stored(verdicts, "kept-documents"), "doc_id")
+    changed = judged.where(F.size("_lines") > 0).withColumn("text", cleaned("text", "_lines"))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return judged.where(F.size("_lines") == 0).select(docs.columns).union(changed.select(docs.columns))
 
 
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
