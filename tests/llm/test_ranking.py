@@ -21,13 +21,13 @@ def terms(text):
 def plain(docs, items, k):
     docs = [(i, Counter(terms(t))) for i, t in docs if terms(t)]
     n_docs, total = len(docs), sum(sum(c.values()) for _, c in docs)
-    out = []
+    df, out = Counter(w for _, c in docs for w in c), []
     for item, text in items:
         scores = []
         for i, c in docs:
             m, score = 10 + 90 * sum(c.values()) * n_docs // total, 0
             for w in set(terms(text)) & set(c):
-                weight = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * sum(w in d for _, d in docs) + 1)))
+                weight = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[w] + 1)))
                 score += weight * (10**9 * c[w] // (1000 * c[w] + 8 * m))
             scores += [(-score, i)] if score else []
         out += [(item, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)]
