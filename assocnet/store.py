@@ -8,10 +8,13 @@ edgelist_lines, rename_map, source_map).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assocnet.schemas import PARTITION_COLUMNS, STORE_TABLES, TABLE_SCHEMAS
+from assocnet.session import checkpoint_dir
 
 
 class Store:
@@ -80,3 +83,13 @@ def append_table(df: DataFrame, folder: str, name: str) -> str:
     path = f"{folder.rstrip('/')}/{name}.parquet"
     _write(out, path, PARTITION_COLUMNS.get(name), "append")
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder under the shared checkpoint folder and read it back.
+
+    Later steps start from the files, so they survive lost executors and never repeat the work.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
