@@ -72,7 +72,7 @@ def _lines(*fields: tuple[str, Column]) -> Column:
 
 
 def write_archives(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write records to the new folder `path` as WARC 1.1 files in which each payload stands once.
+    """Write records to the new folder `path` as gzip WARC 1.1 files in which each payload stands once.
 
     `records` has record_id, of any type with an order; uri; and payload, text
     or binary. With the columns payload_digest and payload_bytes as well, a null
@@ -117,7 +117,7 @@ def write_archives(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_B
         whole.repartition(files, "record_id")
         .join(resolve_revisits(heads), ["record_id", "payload_digest"])
         .select(F.concat(F.lit(f"WARC/1.1{END}"), header, F.lit(END), http, body))
-        .write.option("lineSep", END * 2).text(path)
+        .write.option("lineSep", END * 2).option("compression", "gzip").text(path)
     )
 
 
