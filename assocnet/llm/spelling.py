@@ -33,7 +33,7 @@ SHORTEST, LONGEST = 2, 4  # letters of a gram
 EDGE = LONGEST - SHORTEST  # signs put before and behind each word, so that its ends make grams as well
 FREQUENT_SHARE = 2000  # a gram is frequent if it stands in more than one of so many words
 CONTEXT = 40  # letters compared on each side of an edit before words are verified
-HELD_WORDS = 500_000  # different words that a task holds before it passes their counts on
+HELD_WORDS = 100_000  # different words that a task holds before it passes their counts on
 
 
 def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
