@@ -1,7 +1,7 @@
 """Network files: GraphML, GML and text edge lists.
 
 GraphML is parsed with `from_xml`, whose key ids are resolved per file
-through `attr.name`; GML blocks are cut out with regular expressions; edge
+through `attr.name`; GML blocks are cut out by their depth of brackets; edge
 lists arrive as one row per line and never need the whole file in one row.
 All three produce the same shapes:
 
@@ -11,6 +11,9 @@ All three produce the same shapes:
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,17 +82,40 @@ def relabel_nodes(docs: DataFrame) -> DataFrame:
 
 
 _QUOTED = r'"[^"]*"'
-_FLAT = r'(?:[^\[\]"]++|"[^"]*+")*+'
-_NESTED = r"\[" + _FLAT + r"\]"
-# a block's fields, quoted text and blocks such as graphics [ ... ] inside it
-_BLOCK = r'(?:[^\[\]"]++|"[^"]*+"|' + _NESTED + ")*+"
 
 
-def _blocks(name: str):
-    """Texts of all blocks called `name`, without the blocks inside them."""
-    found = F.regexp_extract_all("body", F.lit(r"(?:^|\s)" + name + r"\s*\[(" + _BLOCK + r")\]"), F.lit(1))
-    inside = r'("[^"]*+")|\w+\s*' + _NESTED
-    return F.transform(found, lambda b: F.regexp_replace(b, inside, "$1"))
+def _gml_blocks():
+    """A function for the node and edge blocks of GML texts: each block's own fields, without the blocks inside it.
+
+    One pass over the text keeps the running depth of brackets, so blocks may be nested to any depth.
+    """
+    token = re.compile(r'"[^"]*"|\[|\]|[^\s\[\]"]+')
+
+    def blocks(body: str) -> dict[str, list[str]]:
+        found, depth, last, own, name, level = {"node": [], "edge": []}, 0, "", None, "", 0
+        for match in token.finditer(body):
+            part = match[0]
+            if part == "[":
+                depth += 1
+                if own is None and last in found:
+                    own, name, level = [], last, depth
+                elif own and depth == level + 1:
+                    own.pop()  # the name of the block that begins
+            elif part == "]":
+                if own is not None and depth == level:
+                    found[name].append(" ".join(own))
+                    own = None
+                depth -= 1
+            elif own is not None and depth == level:
+                own.append(part)
+            last = part
+        return found
+
+    @F.pandas_udf("node array<string>, edge array<string>")
+    def parsed(bodies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([blocks(b) for b in bodies], columns=["node", "edge"], dtype=object)
+
+    return parsed
 
 
 def parse_gml(docs: DataFrame) -> DataFrame:
@@ -99,12 +125,8 @@ def parse_gml(docs: DataFrame) -> DataFrame:
     opens = F.length(bare) - F.length(F.regexp_replace(bare, r"\[", ""))
     closes = F.length(bare) - F.length(F.regexp_replace(bare, r"\]", ""))
     g = g.where(bare.rlike(r"^(?:[^\[]*\s)?graph\s*\[") & (opens == closes) & (opens > 0))
-    return g.select(
-        "path",
-        "received_at",
-        _blocks("node").alias("nodes"),
-        _blocks("edge").alias("edges"),
-    )
+    found = g.select("path", "received_at", _gml_blocks()("body").alias("b"))
+    return found.select("path", "received_at", F.col("b.node").alias("nodes"), F.col("b.edge").alias("edges"))
 
 
 def _gml_field(block, name: str, pattern: str):

@@ -74,6 +74,12 @@ def test_gml_with_header_and_nested_blocks(spark):
     assert rows(graphs.read_gml(documents(spark, a_gml=body))) == [("a.gml", 1, "A", "B [b]", -0.5)]
 
 
+def test_gml_blocks_nested_to_any_depth(spark):
+    deep = "graphics [ line [ point [ x 1 id 7 ] point [ y [ z 2 ] ] ] ]"
+    body = f'graph [ node [ {deep} id 1 label "A" ] node [ id 2 {deep} ] edge [ source 1 {deep} target 2 weight 2 ] edge [ source 2 target 2 ] ]'
+    assert rows(graphs.read_gml(documents(spark, a_gml=body)).fillna(0.0)) == [("a.gml", 1, "A", "2", 2.0), ("a.gml", 2, "2", "2", 0.0)]
+
+
 def test_tables_with_null_and_odd_numbers(spark):
     table = {"rows": [{"id": "t1"}, {"id": "t2"}], "columns": [{"id": "s1"}], "matrix_type": "dense", "data": [[None], [2.5]]}
     parsed = biom.parse_json_docs(documents(spark, a_biom=json.dumps(table)))
