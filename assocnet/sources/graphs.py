@@ -264,8 +264,11 @@ def network_file_contents(graph_docs: DataFrame, edgelist_lines: DataFrame) -> t
 
 
 def network_summary(graph_docs: DataFrame, edgelist_lines: DataFrame) -> DataFrame:
-    """Per readable file: path, node_num (isolated nodes included), edge_num (pairs)."""
-    files, nodes, edges = network_file_contents(graph_docs, edgelist_lines)
+    """Per readable file: path, node_num (isolated nodes included), edge_num (pairs).
+
+    Edge lists are those of `edgelist_lines`; text files among the documents have no reader of their own.
+    """
+    files, nodes, edges = network_file_contents(graph_docs.where(file_extension("path") != "txt"), edgelist_lines)
     n_nodes = nodes.groupBy("path").agg(F.count("*").cast("int").alias("node_num"))
     n_edges = edges.groupBy("path").agg(F.count("*").cast("int").alias("edge_num"))
     return (

@@ -80,6 +80,12 @@ def test_gml_blocks_nested_to_any_depth(spark):
     assert rows(graphs.read_gml(documents(spark, a_gml=body)).fillna(0.0)) == [("a.gml", 1, "A", "2", 2.0), ("a.gml", 2, "2", "2", 0.0)]
 
 
+def test_network_summary_counts_files_with_a_reader(spark):
+    docs = documents(spark, a_gml='graph [ node [ id 1 ] node [ id 2 ] node [ id 3 ] edge [ source 1 target 2 ] ]', b_txt="x y 1")
+    lines = spark.createDataFrame([("c.txt", 1, "u v 1"), ("c.txt", 2, "v u 2")], "path string, line_no long, line string")
+    assert rows(graphs.network_summary(docs, lines)) == [("a.gml", 3, 1), ("c.txt", 2, 1)]
+
+
 def test_tables_with_null_and_odd_numbers(spark):
     table = {"rows": [{"id": "t1"}, {"id": "t2"}], "columns": [{"id": "s1"}], "matrix_type": "dense", "data": [[None], [2.5]]}
     parsed = biom.parse_json_docs(documents(spark, a_biom=json.dumps(table)))
