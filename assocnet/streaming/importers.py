@@ -12,11 +12,13 @@ identical attempt folder that readers ignore.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assocnet.plans import imports
-from assocnet.plans.common import scratch_folder
+from assocnet.plans.common import new_store, scratch_folder
 from assocnet.schemas import TABLE_SCHEMAS
 from assocnet.sources import biom
 from assocnet.sources.names import with_dataset_name
@@ -94,8 +96,10 @@ def stream_network_files(
 
     Documents and edge-list lines go to ledgers per batch; an edge list is
     read from all of its arrived lines, so it is complete once its last
-    line is in. The report and the winners' edges follow the batch rules
-    over everything that arrived.
+    line is in. Names and winners follow the batch rules over everything that
+    arrived. Each run stores the network rows, the edges and the report in a new
+    folder `version-...` of `out_dir`; the last one in name order is current, and
+    an interrupted run leaves the one before it whole.
     """
     out_dir = out_dir or scratch_folder(spark, "stream-networks")
     checkpoint = checkpoint or f"{out_dir}/_checkpoint"
@@ -112,4 +116,6 @@ def stream_network_files(
     docs = ledger(spark, f"{out_dir}/docs", DOC_SCHEMA, ["path"])
     lines = ledger(spark, f"{out_dir}/lines", LINE_SCHEMA, ["path", "line_no"])
     imp = imports.import_networks(docs, lines, st.rename_map, st.source_map, st.studies, st.biom_docs)
-    return imp.report
+    version = new_store(spark, f"{out_dir}/version-{time.time_ns():020}", "", imp.tables)
+    imp.report.write.parquet(version.path("import_report"))  # last, so its presence marks a whole version
+    return spark.read.parquet(version.path("import_report"))
