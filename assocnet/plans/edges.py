@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assocnet.operators import edges as ops
 from assocnet.operators import similarity, stats
-from assocnet.sources.graphml_writer import export_graphml_per_network, read_graphml_documents
+from assocnet.sources.graphml_writer import document_sizes, export_graphml_per_network
 from assocnet.plans.common import new_store, scratch_folder
 from assocnet.store import Store, write_table
 
@@ -78,12 +78,7 @@ def export_networks_graphml(spark: SparkSession, store_dir: str, out_dir: str |
     written = export_graphml_per_network(spark, simple, folder)
     if not written:
         return spark.createDataFrame([], "network_id string, n_nodes int, n_edges int")
-    docs = read_graphml_documents(spark, written)
-    return docs.select(
-        F.col("g.graph._id").alias("network_id"),
-        F.size(F.coalesce("g.graph.node", F.array())).cast("int").alias("n_nodes"),
-        F.size(F.coalesce("g.graph.edge", F.array())).cast("int").alias("n_edges"),
-    )
+    return document_sizes(spark, written).withColumnRenamed("graph_id", "network_id")
 
 
 def refresh_network_stats(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:

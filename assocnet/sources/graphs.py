@@ -1,7 +1,7 @@
 """Network files: GraphML, GML and text edge lists.
 
-GraphML is parsed with `from_xml`, whose key ids are resolved per file
-through `attr.name`; GML blocks are cut out by their depth of brackets; edge
+GraphML is parsed element by element, its key ids resolved per file through
+`attr.name`; GML blocks are cut out by their depth of brackets; edge
 lists arrive as one row per line and never need the whole file in one row.
 All three produce the same shapes:
 
@@ -12,73 +12,140 @@ All three produce the same shapes:
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from itertools import chain
+from xml.parsers import expat
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assocnet.functions.text import file_extension
+from assocnet.sources.biom import NUMBER
+from assocnet.store import stored
+
+GRAPHML_COLUMNS = "path string, received_at timestamp, kind string, pos int, a string, b string, value string"
+PART = 1 << 20  # letters of a document given to the XML parser at a time, and rows returned together at most
+
+
+def _parse_xml(body: str, start: Callable, end: Callable | None = None, text: Callable | None = None) -> Iterator[None]:
+    """Run handlers over an XML document, pausing after each part; names lose their prefix."""
+    parser = expat.ParserCreate("utf-8")
+    parser.buffer_text = True
+    parser.StartElementHandler = lambda name, given: start(name.rpartition(":")[2], given)
+    parser.EndElementHandler = end and (lambda name: end(name.rpartition(":")[2]))
+    parser.CharacterDataHandler = text
+    for at in range(0, len(body), PART):
+        parser.Parse(body[at : at + PART].encode(), False)
+        yield
+    parser.Parse(b"", True)
+
+
+def graphml_keys(body: str) -> dict[str, set] | None:
+    """Ids of the keys for node names and edge weights; None unless the text is a whole GraphML document."""
+    keys, order = {"node": set(), "edge": set()}, []
+
+    def start(tag, given):
+        if not order or tag == "graph":
+            order.append(tag)
+        elif tag == "key":
+            for owner, name in (("node", "name"), ("edge", "weight")):
+                if given.get("attr.name") == name and given.get("for", "all") in (owner, "all"):
+                    keys[owner].add(given.get("id"))
+
+    try:
+        for _ in _parse_xml(body, start):
+            pass
+    except expat.ExpatError:
+        return None
+    return keys if order[0] == "graphml" and "graph" in order else None
+
+
+def graphml_rows(body: str, keys: dict[str, set]) -> Iterator[list[tuple]]:
+    """Parts of the (kind, pos, a, b, value) rows of a document's nodes and edges, each kind counted from 1."""
+    rows, inside, text, count = [], [], [], {"node": 0, "edge": 0}
+    reading = False
+
+    def start(tag, given):
+        nonlocal reading
+        if tag in count:
+            count[tag] += 1
+            ends = (given.get("id"), None) if tag == "node" else (given.get("source"), given.get("target"))
+            inside.append([tag, count[tag], *ends, None])
+        elif tag == "data" and inside:
+            reading = inside[-1][4] is None and given.get("key") in keys[inside[-1][0]]
+
+    def end(tag):
+        nonlocal reading
+        if tag in count:
+            rows.append(tuple(inside.pop()))
+        elif tag == "data" and reading:
+            inside[-1][4] = "".join(text) or None
+            text.clear()
+            reading = False
+
+    for _ in _parse_xml(body, start, end, lambda part: text.append(part) if reading else None):
+        yield rows
+        rows.clear()
+    yield rows
 
-GRAPHML_SCHEMA = (
-    "key array<struct<_id string, _for string, `_attr.name` string>>, "
-    "graph struct<"
-    "node array<struct<_id string, data array<struct<_key string, _VALUE string>>>>, "
-    "edge array<struct<_source string, _target string, data array<struct<_key string, _VALUE string>>>>>"
-)
 
+def parse_graphml(docs: DataFrame) -> DataFrame:
+    """Elements of well-formed GraphML documents: path, received_at, kind, pos, a, b, value.
 
-def _key_ids(keys, owner: str, name: str):
-    """Ids of the keys declaring attribute `name` for `owner` elements (or all)."""
-    return F.transform(
-        F.filter(keys, lambda k: (k["_attr.name"] == name) & F.coalesce(k["_for"].isin(owner, "all"), F.lit(True))),
-        lambda k: k["_id"],
-    )
-
+    kind is `file` (one row for each document), `node` (a: id, value: name) or
+    `edge` (a, b: ends, value: weight as written). Documents are read element by
+    element and returned in parts, so time and rows held grow with a part, not
+    with the square of a document.
+    """
 
-def _data_value(data, key_ids):
-    return F.get(F.filter(data, lambda d: F.array_contains(key_ids, d["_key"])), 0)["_VALUE"]
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.string(), pa.int32(), pa.string(), pa.string(), pa.string()]
+        names = ["path", "received_at", "kind", "pos", "a", "b", "value"]
+        for batch in batches:
+            for path, received, body in zip(*batch.columns):
+                keys = graphml_keys(body.as_py() or "")
+                if keys is None:
+                    continue
+                for rows in chain([[("file", 1, None, None, None)]], graphml_rows(body.as_py(), keys)):
+                    if rows:
+                        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                        same = [pa.repeat(path, len(rows)), pa.repeat(received, len(rows))]
+                        yield pa.RecordBatch.from_arrays(same + columns, names)
+
+    files = docs.where(file_extension("path") == "graphml").select("path", "received_at", "body")
+    return files.mapInArrow(elements, GRAPHML_COLUMNS)
+
+
+def _number(col: Column) -> Column:
+    """A written number; NULL for other text, also for the suffixes that casts accept (`5d`)."""
+    return F.when(col.rlike(NUMBER) | col.rlike(r"(?i)^\s*(nan|[+-]?inf(inity)?)\s*$"), col.try_cast("double"))
+
+
+def graphml_edges(elements: DataFrame) -> DataFrame:
+    """path, edge_pos (1-based), source, target, weight of parsed GraphML documents."""
+    return elements.where(F.col("kind") == "edge").select(
+        "path", F.col("pos").alias("edge_pos"), F.col("a").alias("source"), F.col("b").alias("target"),
+        _number(F.col("value")).alias("weight"),
+    )
 
 
-def parse_graphml(docs: DataFrame) -> DataFrame:
-    """Well-formed GraphML documents: path, received_at, the parsed graph."""
-    g = docs.where(file_extension("path") == "graphml").select(
-        "path",
-        "received_at",
-        F.from_xml("body", GRAPHML_SCHEMA, {"ignoreSurroundingSpaces": "false"}).alias("g"),
-        F.col("body").rlike(r"(?s)</graphml>\s*(?:<!--(?:(?!-->).)*+-->\s*|<\?[^>]*>\s*)*$").alias("_closed"),
-    )
-    return g.where(F.col("g").isNotNull() & F.col("g.graph").isNotNull() & F.col("_closed")).select(
-        "path",
-        "received_at",
-        F.coalesce("g.graph.node", F.array()).alias("nodes"),
-        F.coalesce("g.graph.edge", F.array()).alias("edges"),
-        _key_ids(F.coalesce("g.key", F.array()), "edge", "weight").alias("wkeys"),
-        _key_ids(F.coalesce("g.key", F.array()), "node", "name").alias("nkeys"),
+def graphml_nodes(elements: DataFrame) -> DataFrame:
+    """path, node_id, label (its name, else its id) of parsed GraphML documents."""
+    return elements.where(F.col("kind") == "node").select(
+        "path", F.col("a").alias("node_id"), F.coalesce("value", "a").alias("label")
     )
 
 
 def read_graphml(docs: DataFrame) -> DataFrame:
     """One row per edge element: path, edge_pos (1-based), source, target, weight."""
-    g = parse_graphml(docs)
-    e = g.select("path", "wkeys", F.posexplode("edges").alias("pos", "e"))
-    return e.select(
-        "path",
-        (F.col("pos") + 1).cast("int").alias("edge_pos"),
-        F.col("e._source").alias("source"),
-        F.col("e._target").alias("target"),
-        _data_value(F.col("e.data"), F.col("wkeys")).try_cast("double").alias("weight"),
-    )
+    return graphml_edges(parse_graphml(docs))
 
 
 def relabel_nodes(docs: DataFrame) -> DataFrame:
     """One row per node element: path, node_id, label (its name, else its id)."""
-    g = parse_graphml(docs)
-    n = g.select("path", "nkeys", F.explode("nodes").alias("n"))
-    return n.select(
-        "path",
-        F.col("n._id").alias("node_id"),
-        F.coalesce(_data_value(F.col("n.data"), F.col("nkeys")), F.col("n._id")).alias("label"),
-    )
+    return graphml_nodes(parse_graphml(docs))
 
 
 _QUOTED = r'"[^"]*"'
@@ -148,13 +215,17 @@ def gml_nodes(parsed: DataFrame) -> DataFrame:
 
 def read_gml(docs: DataFrame) -> DataFrame:
     """One row per edge block: path, edge_pos, source and target labels, weight."""
-    parsed = parse_gml(docs)
+    return gml_edges(parse_gml(docs))
+
+
+def gml_edges(parsed: DataFrame) -> DataFrame:
+    """path, edge_pos, source and target labels, weight of GML edge blocks."""
     e = parsed.select("path", F.posexplode("edges").alias("pos", "b")).select(
         "path",
         (F.col("pos") + 1).cast("int").alias("edge_pos"),
         _gml_field(F.col("b"), "source", r"-?\d+").alias("_s"),
         _gml_field(F.col("b"), "target", r"-?\d+").alias("_t"),
-        F.nullif(_gml_field(F.col("b"), "weight", r"[^\s\]]+"), F.lit("")).try_cast("double").alias("weight"),
+        _number(_gml_field(F.col("b"), "weight", r"[^\s\]]+")).alias("weight"),
     )
     nodes = gml_nodes(parsed).dropDuplicates(["path", "node_id"])
     src = nodes.select("path", F.col("node_id").alias("_s"), F.col("label").alias("source"))
@@ -187,7 +258,7 @@ def read_edgelist(lines: DataFrame) -> DataFrame:
         "line_no",
         F.get(F.col("t"), 0).alias("u"),
         F.get(F.col("t"), 1).alias("v"),
-        F.get(F.col("t"), 2).try_cast("double").alias("w"),
+        _number(F.get(F.col("t"), 2)).alias("w"),
     )
     g = t.groupBy("path", F.least("u", "v").alias("source"), F.greatest("u", "v").alias("target")).agg(
         F.max(F.struct("line_no", "w")).alias("last")
@@ -209,10 +280,12 @@ def network_file_contents(graph_docs: DataFrame, edgelist_lines: DataFrame) -> t
       nodes  path, node (relabelled ids of declared nodes and endpoints)
       edges  path, source, target, weight: one canonical row per unordered
              pair, the weight of the pair's last occurrence
+
+    Parsed documents are stored, so that each is parsed once.
     """
-    gm = parse_graphml(graph_docs)
-    names = relabel_nodes(graph_docs)
-    gm_edges = read_graphml(graph_docs)
+    gm = stored(parse_graphml(graph_docs), "graphml")
+    names = graphml_nodes(gm)
+    gm_edges = graphml_edges(gm)
     lab_s = names.select("path", F.col("node_id").alias("source"), F.col("label").alias("_ls")).dropDuplicates(["path", "source"])
     lab_t = names.select("path", F.col("node_id").alias("target"), F.col("label").alias("_lt")).dropDuplicates(["path", "target"])
     gm_edges = (
@@ -226,8 +299,8 @@ def network_file_contents(graph_docs: DataFrame, edgelist_lines: DataFrame) -> t
             "weight",
         )
     )
-    gl = parse_gml(graph_docs)
-    gl_edges = read_gml(graph_docs).select(
+    gl = stored(parse_gml(graph_docs), "gml")
+    gl_edges = gml_edges(gl).select(
         "path", F.col("edge_pos").cast("bigint").alias("pos"), F.col("source").alias("u"), F.col("target").alias("v"), "weight"
     )
     all_lines = edgelist_lines.unionByName(text_edgelist_docs(graph_docs))
@@ -236,7 +309,7 @@ def network_file_contents(graph_docs: DataFrame, edgelist_lines: DataFrame) -> t
         F.col("line_no").alias("pos"),
         F.get(F.col("t"), 0).alias("u"),
         F.get(F.col("t"), 1).alias("v"),
-        F.get(F.col("t"), 2).try_cast("double").alias("weight"),
+        _number(F.get(F.col("t"), 2)).alias("weight"),
     )
     raw = gm_edges.unionByName(gl_edges).unionByName(el)
     edges = (
@@ -250,7 +323,7 @@ def network_file_contents(graph_docs: DataFrame, edgelist_lines: DataFrame) -> t
     ends = raw.select("path", F.explode(F.array("u", "v")).alias("node"))
     nodes = declared.unionByName(ends).distinct()
     files = (
-        gm.select("path", F.lit("graphml").alias("format"), "received_at")
+        gm.where(F.col("kind") == "file").select("path", F.lit("graphml").alias("format"), "received_at")
         .unionByName(gl.select("path", F.lit("gml").alias("format"), "received_at"))
         .unionByName(graph_docs.where(file_extension("path") == "txt").select(
             "path", F.lit("txt").alias("format"), "received_at"))

@@ -27,6 +27,7 @@ def documents(spark, **bodies):
     [],
     [("a&b", 'q"uo<te', "['n1']", None)],
     [(" a ", "b,c", "['n1', 'n2']", "[1, -1]"), ("x", "y'", "['n2']", "[0.5]")],
+    [("two\nlines\r", "&amp;#10;\t<edge ", "\u2028n", None)],
 ])
 def test_set_document_round_trip(spark, tmp_path, edges):
     df = spark.createDataFrame(edges, "source string, target string, networks string, weight_text string")
@@ -66,6 +67,27 @@ def test_graphml_keeps_blanks_and_allows_comments(spark):
     assert rows(graphs.relabel_nodes(docs), "node_id", "label") == [(" n2", " n2"), ("n1", " OTU 1 ")]
 
 
+def test_graphml_longer_than_a_part(spark):
+    edges = "".join(f'<edge source="é{k}" target="b&amp;{k}"><data key="w">{k}e0</data></edge>' for k in range(30_000))
+    body = f'<?xml version="1.0" encoding="latin-1"?><graphml><key id="w" for="edge" attr.name="weight"/><graph>{edges}</graph></graphml>'
+    assert len(body) > 2 * graphs.PART
+    got = graphs.read_graphml(documents(spark, a_graphml=body, cut_graphml=body[:-1])).orderBy("edge_pos").collect()
+    assert [tuple(r) for r in got] == [("a.graphml", k + 1, f"é{k}", f"b&{k}", float(k)) for k in range(30_000)]
+
+
+def test_graphml_weights_and_keys(spark):
+    """Keys of other elements, prefixed names, nested data, text that is no number, and documents without a graph."""
+    body = (
+        '<g:graphml xmlns:g="urn:g"><g:key id="n" for="node" attr.name="weight"/><g:key id="w" attr.name="weight"/><g:graph>'
+        '<g:node id="a"><g:data key="n">7</g:data></g:node><g:edge source="a" target="a"><g:data key="n">1</g:data>'
+        '<g:data key="w">5d</g:data></g:edge><g:edge source="a" target="b"><g:data key="w">-1e-1</g:data></g:edge></g:graph></g:graphml>'
+    )
+    docs = documents(spark, a_graphml=body, b_graphml="<graphml></graphml>", c_graphml="<html><graph/></html>", d_graphml=None, e_graphml="")
+    got = [(r.edge_pos, r.source, r.target, r.weight) for r in graphs.read_graphml(docs).collect()]
+    assert sorted(got) == [(1, "a", "a", None), (2, "a", "b", -0.1)]
+    assert rows(graphs.relabel_nodes(docs)) == [("a.graphml", "a", "a")]
+
+
 def test_gml_with_header_and_nested_blocks(spark):
     body = (
         'Creator "made [up]"\ngraph [\n node [ id 1 graphics [ x 1 id 9 ] label "A" ]\n node [ id 2 label "B [b]" ]\n'
