@@ -11,6 +11,7 @@ from assocnet.functions.taxonomy import clean_label, kept_ranks, lineage_id
 from assocnet.schemas import RANKS, rank_column
 
 TAXA_COLUMNS = ["taxon", "study_id", *RANKS]
+SLICE_TAXA = 500  # taxa of a study that one slice of its dense counts holds
 
 
 def clean_taxonomy(taxa: DataFrame) -> DataFrame:
@@ -117,18 +118,32 @@ def merged_taxon(taxa: DataFrame, level: str) -> DataFrame:
     return out.distinct()
 
 
+def taxa_by_samples(taxa: DataFrame, samples: DataFrame, key: str) -> DataFrame:
+    """Every taxon with every sample of the same `key`: key, taxon, sample_id.
+
+    Both tables are distinct and small beside the product. The taxa of a key are
+    cut into slices of about `SLICE_TAXA`, each with a copy of the key's samples, so
+    the product of one large study is made by many tasks.
+    """
+    slices = taxa.groupBy(key).agg(F.ceil(F.count("*") / SLICE_TAXA).cast("int").alias("_slices"))
+    cut = taxa.join(slices, key).withColumn("_slice", F.pmod(F.hash("taxon"), "_slices")).drop("_slices")
+    copies = samples.join(slices, key).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    # a fixed number of partitions: adaptive execution would join these small inputs into one task
+    tasks = int(taxa.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut, copies = (side.repartition(tasks, key, "_slice") for side in (cut, copies))
+    return cut.join(copies, [key, "_slice"]).select(key, "taxon", "sample_id")
+
+
 def counts_long(abundances: DataFrame, taxa: DataFrame, samples: DataFrame) -> DataFrame:
     """Dense counts: every taxon x sample of each study, 0 where nothing is stored.
 
-    The taxa x samples product per study is the result itself; it is a join
-    on study_id, and adaptive execution splits a study that dominates. Stored
-    cells are summed once (partial sums before the shuffle) and left-joined.
+    Stored cells are summed once (partial sums before the shuffle) and left-joined.
     """
     t = taxa.select("study_id", "taxon").distinct()
     s = samples.select("study_id", "sample_id").distinct()
     cells = abundances.groupBy("study_id", "taxon", "sample_id").agg(F.sum("count").alias("c"))
     return (
-        t.join(s, "study_id")
+        taxa_by_samples(t, s, "study_id")
         .join(cells, ["study_id", "taxon", "sample_id"], "left")
         .select("study_id", "taxon", "sample_id", F.coalesce("c", F.lit(0.0)).alias("count"))
     )

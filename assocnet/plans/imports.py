@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from assocnet.operators.taxonomy import taxa_by_samples
 from assocnet.schemas import RANKS
 from assocnet.sources import biom, graphs
 from assocnet.sources import names as naming
 from assocnet.sources.names import bind_names, with_dataset_name
 from assocnet.plans.common import new_store
-from assocnet.store import Store
+from assocnet.store import Store, stored
 
 TAXA_COLUMNS = ["taxon", "study_id", *RANKS]
 
@@ -44,7 +45,7 @@ def _winners(named: DataFrame, key: str) -> DataFrame:
 
 def import_biom(biom_docs: DataFrame, rename_map: DataFrame | None) -> Imported:
     """Studies from abundance-table documents, with a per-file report."""
-    parsed = biom.parse_biom_docs(biom_docs)
+    parsed = stored(biom.parse_biom_docs(biom_docs), "tables")
     summary = biom.file_summary(parsed)
     named = with_dataset_name(biom_docs.select("path", "received_at"), rename_map)
     readable = named.join(summary.select("path", "tax_num", "sample_num"), "path")
@@ -89,10 +90,9 @@ def biom_file_rows(parsed: DataFrame, named: DataFrame) -> dict:
         "path", "sample_id", "study_id", "property", "text_value", "num_value"
     )
     cells = parsed.select("path", F.inline("cells")).groupBy("path", "taxon", "sample_id").agg(F.sum("value").alias("v"))
-    grid = p.select("path", "study_id", F.explode(F.array_distinct("taxa.taxon")).alias("taxon")).join(
-        biom.study_samples_of(parsed), "path"
-    )
-    abundances = grid.join(cells, ["path", "taxon", "sample_id"], "left").select(
+    taxa_of = parsed.select("path", F.explode(F.array_distinct("taxa.taxon")).alias("taxon"))
+    grid = taxa_by_samples(taxa_of, biom.study_samples_of(parsed), "path")
+    abundances = grid.join(cells, ["path", "taxon", "sample_id"], "left").join(ids, "path").select(
         "path", "study_id", "taxon", "sample_id", F.coalesce("v", F.lit(0.0)).alias("count")
     )
     return {"studies": studies, "taxa": taxa, "study_samples": samples, "sample_props": props, "abundances": abundances}
@@ -114,6 +114,7 @@ def import_networks(
 ) -> Imported:
     """Networks from network files, with a per-file report."""
     files, nodes, edges = graphs.network_file_contents(graph_docs, edgelist_lines)
+    edges = stored(edges, "edges")
     every = graph_docs.select("path", "received_at").unionByName(
         edgelist_lines.select("path").distinct().withColumn("received_at", F.lit(None).cast("timestamp"))
     )
@@ -136,14 +137,14 @@ def import_networks(
         .otherwise("superseded")
     )
     ok = F.col("_ok").isNotNull()
-    report = tagged.select(
+    report = stored(tagged.select(
         "path",
         F.when(ok, F.col("network_id")).alias("network_id"),
         F.when(ok, F.col("study_id")).alias("study_id"),
         state.alias("status"),
         F.when(ok, F.coalesce("node_num", F.lit(0))).cast("int").alias("node_num"),
         F.when(ok, F.coalesce("edge_num", F.lit(0))).cast("int").alias("edge_num"),
-    )
+    ), "report")
     winners = report.where(F.col("status") == "imported")
     networks = winners.select("network_id", "study_id", "node_num", "edge_num")
     new_edges = edges.join(winners.select("path", "network_id"), "path").select("network_id", "source", "target", "weight")
