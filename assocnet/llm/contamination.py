@@ -21,7 +21,7 @@ from assocnet.llm.licenses import WORD
 from assocnet.llm.text import read_table, text_function
 
 EDIT_PERCENT = 20  # words of an item that may be changed, missing or added
-MIN_WORDS = 8  # shorter items are ordinary phrases and are not searched for
+MIN_WORDS = 8  # shorter items are ordinary phrases: found word for word only, and no reason to drop a document
 BLOCK_CHARS = 20_000_000  # benchmark text indexed at a time; more is searched in several passes
 
 
@@ -56,11 +56,15 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]], percent: int = EDIT_PERCENT):
         self.numbers, self.items, self.by_pair, self.always = {}, [], defaultdict(list), []
+        self.single = defaultdict(list)  # items of one word, by its number
         for item_id, text in items:
             words = WORD.findall((text or "").encode().lower())
-            if len(words) >= MIN_WORDS:
-                ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64)
-                self.items.append((item_id, ids, set(self.pairs(ids).tolist()), len(ids) * percent // 100))
+            ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64)
+            if len(words) == 1:
+                self.single[int(ids[0])].append(item_id)
+            elif words:
+                most = len(ids) * percent // 100 if len(ids) >= MIN_WORDS else 0
+                self.items.append((item_id, ids, set(self.pairs(ids).tolist()), most))
         held = Counter(pair for _, _, own, _ in self.items for pair in own)
         for k, (_, ids, _, most) in enumerate(self.items):
             rarest = sorted(self.pairs(ids).tolist(), key=held.__getitem__)[: 2 * most + 1]
@@ -79,20 +83,25 @@ class BenchmarkIndex:
     def search(self, text: str) -> list[tuple[int, int, int, int]]:
         """Items found in a text: item, first word, end and edits, one place of each, that with fewest edits."""
         words = WORD.findall(text.encode().lower())
-        if not self.items or not words:
+        if not self.numbers or not words:
             return []
         number = self.numbers.get
         ids = np.array([number(w, 0) for w in words], np.int64)
+        found = []
+        if self.single:
+            for word, place in zip(*(x.tolist() for x in np.unique(ids, return_index=True))):
+                found += [(item_id, place, place + 1, 0) for item_id in self.single.get(word, ())]
+        if not self.items:
+            return found
         pairs = self.pairs(ids)
         places = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
         at = np.minimum(np.searchsorted(self.known_pairs, pairs[places]), len(self.known_pairs) - 1)
         places = places[self.known_pairs[at] == pairs[places]]
         if len(places) < self.fewest:
-            return []
+            return found
         standing = defaultdict(list)
         for place, pair in zip(places.tolist(), pairs[places].tolist()):
             standing[pair].append(place)
-        found = []
         for k in sorted({k for pair in standing for k in self.by_pair.get(pair, ())}.union(self.always)):
             item_id, item, own, most = self.items[k]
             spots = [nearest_stretch(item, ids[a:b]) + (a,) for a, b in self._areas(item, own, most, standing, len(ids))]
@@ -127,7 +136,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = EDI
     `benchmark` has item_id and text. Words are compared without case and
     signs. Returns a row for each document and item found: doc_id, item_id,
     first_word, end_word (exclusive) and edits, at most `percent` of the item's
-    words. Null and empty texts match nothing, nor do items under 8 words;
+    words, none in items under 8 words. Null and empty texts match nothing;
     items with equal texts are all reported; other columns are dropped.
 
     The benchmark goes to the executors in blocks of bounded size, each with a
@@ -135,21 +144,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = EDI
     """
     letters = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(letters // BLOCK_CHARS) + 1
-    found = []
+    kind, found = benchmark.schema["item_id"].dataType.simpleString(), []
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text")
         index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in rows.collect()], percent))
-        schema = "found array<struct<item_id long, first_word int, end_word int, edits int>>"
+        schema = f"found array<struct<item_id {kind}, first_word int, end_word int, edits int>>"
         search = text_function(lambda text, index=index: (index.value.search(text),), schema)
         found.append(docs.select("doc_id", search("text")["found"].alias("found")).select("doc_id", F.inline("found")))
     return reduce(DataFrame.union, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
-    """Keep the documents that hold no benchmark item; all columns stay."""
-    return docs.join(find_contamination(docs, benchmark, percent).select("doc_id").distinct(), "doc_id", "left_anti").select(
-        docs.columns
-    )
+    """Keep the documents that hold no benchmark item of 8 words or more; all columns stay."""
+    found = find_contamination(docs, benchmark, percent)
+    telling = found.where((F.col("edits") > 0) | (F.col("end_word") - F.col("first_word") >= MIN_WORDS))
+    return docs.join(telling.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

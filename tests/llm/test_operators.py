@@ -166,6 +166,16 @@ def test_benchmark_items_are_found_with_edits(spark, table):
     assert contamination.find_contamination(table(rows), benchmark.where("item_id > 97")).collect() == []
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark, table):
+    """Items of one to seven words, with text ids; they are no reason to drop a document."""
+    items = [("a", "Lisbon"), ("b", "who wrote it"), ("c", "one two three four five six seven"), ("d", None), ("e", "?!")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    docs = table([(1, "He asked: who wrote it? In lisbon!"), (2, "who really wrote it"), (3, "one two three four five six seven"), (4, None)])
+    found = {(r.doc_id, r.item_id, r.first_word, r.end_word, r.edits) for r in contamination.find_contamination(docs, benchmark).collect()}
+    assert found == {(1, "a", 6, 7, 0), (1, "b", 2, 5, 0), (3, "c", 0, 7, 0)}
+    assert contamination.drop_contaminated(docs, benchmark).count() == 4
+
+
 def test_benchmark_items_are_found_with_every_allowed_edit():
     """Items with as many words dropped, added or replaced as allowed, inside longer texts."""
     r = random.Random("items")
