@@ -41,8 +41,8 @@ PIECES = regex.compile(
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(rf" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 
-# Encoded chunks and checked pairs kept per worker; both caches start anew beyond this many entries.
-CACHE_ENTRIES = 700_000
+# Encoded chunks and checked pairs kept per worker, some 350 bytes each; both caches start anew beyond this many entries.
+CACHE_ENTRIES = 100_000
 
 
 def byte_letters() -> dict[str, int]:
