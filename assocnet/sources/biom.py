@@ -45,14 +45,18 @@ def parse_json_docs(docs: DataFrame) -> DataFrame:
     triples; dense data one list per row. `shape` is ignored and cells
     outside the id lists are dropped.
     """
-    j = docs.select("path", "received_at", F.from_json("body", JSON_SCHEMA).alias("j"))
-    j = j.where(
-        F.col("j").isNotNull()
-        & F.col("j.rows").isNotNull()
-        & F.col("j.columns").isNotNull()
-        & F.col("j.data").isNotNull()
-        & F.forall("j.data", lambda r: r.isNotNull() & _all_numeric(F.array_compact(r)))
-    )
+
+    def readable(j):
+        return (
+            j.isNotNull()
+            & j["rows"].isNotNull()
+            & j["columns"].isNotNull()
+            & j["data"].isNotNull()
+            & F.forall(j["data"], lambda r: r.isNotNull() & _all_numeric(F.array_compact(r)))
+        )
+
+    # exploded, so that later conditions use the parsed value; moved down to the text, they would parse it for every cell
+    j = docs.select("path", "received_at", F.explode(F.filter(F.array(F.from_json("body", JSON_SCHEMA)), readable)).alias("j"))
     rows, cols = F.col("j.rows"), F.col("j.columns")
     sparse = F.lower(F.coalesce(F.col("j.matrix_type"), F.lit(""))) == "sparse"
     n_r, n_c = F.size(rows), F.size(cols)

@@ -117,6 +117,14 @@ def test_tables_with_null_and_odd_numbers(spark):
     assert rows(biom.parse_tsv_docs(docs), "path") == [("good.txt",)]
 
 
+def test_json_tables_are_parsed_once(spark, capsys):
+    cells = json.dumps({"rows": [{"id": "t"}], "columns": [{"id": "s"}], "data": [[2]]})
+    read = biom.read_biom_json(documents(spark, a_json=cells))
+    read.explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+    assert rows(read) == [("a.json", "t", "s", 2.0)]
+
+
 def test_repair_report_counts_missing_ends(spark):
     edges = spark.createDataFrame(
         [("n", "a", "b", 1.0), ("n", "b", "a", 1.0), ("n", None, "b", 1.0), ("gone", "a", "b", 1.0)],
