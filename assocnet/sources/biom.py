@@ -115,12 +115,13 @@ def parse_tsv_docs(docs: DataFrame) -> DataFrame:
     text = docs.where(F.try_parse_json("body").isNull() & F.col("body").isNotNull()).select(
         "path",
         "received_at",
-        F.transform(F.split("body", "\n"), lambda l: F.regexp_replace(l, "\r+$", "")).alias("lines"),
+        F.explode(F.array(F.transform(F.split("body", "\n"), lambda l: F.regexp_replace(l, "\r+$", "")))).alias("lines"),
     )
     text = text.withColumn(
         "_h", F.array_position(F.transform("lines", lambda l: l.startswith("#OTU ID")), True).cast("int")
     ).where(F.col("_h") > 0)
-    text = text.withColumn("_hdr", F.split(F.get(F.col("lines"), F.col("_h") - 1), "\t"))
+    # exploded like the lines, so that the header is looked up once and not for every line
+    text = text.withColumn("_hdr", F.explode(F.array(F.split(F.get(F.col("lines"), F.col("_h") - 1), "\t"))))
     has_tax = F.element_at("_hdr", -1) == "taxonomy"
     text = text.withColumn("_has_tax", has_tax).withColumn("_ns", F.size("_hdr") - 1 - has_tax.cast("int"))
     body_lines = F.filter(
@@ -170,7 +171,8 @@ def parse_biom_docs(docs: DataFrame) -> DataFrame:
 
 def long_cells(parsed: DataFrame) -> DataFrame:
     """One row per file, taxon and sample with a non-zero summed value."""
-    cells = parsed.select("path", F.inline("cells"))
+    # with the outer form Spark makes no condition on `cells` of its own, which would build them a second time
+    cells = parsed.select("path", F.inline_outer("cells")).where("taxon is not null")
     summed = cells.groupBy("path", "taxon", "sample_id").agg(F.sum("value").alias("value"))
     return summed.where(F.col("value") != 0)
 

@@ -125,6 +125,13 @@ def test_json_tables_are_parsed_once(spark, capsys):
     assert rows(read) == [("a.json", "t", "s", 2.0)]
 
 
+def test_lines_of_tables_are_split_once(spark, capsys):
+    read = biom.read_biom_tsv(documents(spark, a_tsv="# made\n#OTU ID\ts\ttaxonomy\nt\t2\tk__A; p__B\n"))
+    read.explain()
+    assert capsys.readouterr().out.count("split(body") == 1
+    assert rows(read) == [("a.tsv", "t", "s", 2.0)]
+
+
 def test_repair_report_counts_missing_ends(spark):
     edges = spark.createDataFrame(
         [("n", "a", "b", 1.0), ("n", "b", "a", 1.0), ("n", None, "b", 1.0), ("gone", "a", "b", 1.0)],
