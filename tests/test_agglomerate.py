@@ -50,6 +50,12 @@ def test_family_signed_keeps_signs(spark, store):
     assert out.count() == 4 and len(_nodes(out)) == 3
 
 
+def test_edges_are_mapped_once(spark, store, capsys):
+    st = Store(spark, store)
+    ag.contract(tx.network_edge_rows(st.assoc_edges, st.assoc_networks), st.taxa, "family").edges.explain()
+    assert capsys.readouterr().out.count("Join ") == 1
+
+
 def test_species_merges_nothing(spark, store):
     st = Store(spark, store)
     out, nets, _ = ag.agglomerate(st.assoc_edges, st.assoc_networks, st.taxa, "species", signed=False)
