@@ -23,27 +23,29 @@ MIN_SIMILARITY = 0.2
 
 
 def network_signatures(edges: DataFrame, networks: DataFrame) -> DataFrame:
-    """The smallest hash in each bin for every listed network: network_id, bins (an array of bin and least)."""
+    """The smallest hash of each bin that has any, for every listed network: network_id, least (its remainder by BINS is the bin)."""
     pairs = canonical(edges.join(networks.select("network_id").distinct(), "network_id", "left_semi"))
     code = F.xxhash64("source", "target")
     least = pairs.select("network_id", F.pmod(code, F.lit(BINS)).cast("int").alias("bin"), code.alias("code"))
     least = least.groupBy("network_id", "bin").agg(F.min("code").alias("least"))
-    return least.groupBy("network_id").agg(F.collect_list(F.struct("bin", "least")).alias("bins"))
+    return least.groupBy("network_id").agg(F.sort_array(F.collect_list("least")).alias("least"))
 
 
 def approx_network_similarity(edges: DataFrame, networks: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of networks with an estimated similarity of at least `least`: network_a, network_b, approx_jaccard."""
-    signatures = stored(network_signatures(edges, networks), "signatures")
+    # networks with equal signatures are compared as one
+    alike = network_signatures(edges, networks).groupBy("least")
+    signatures = stored(alike.agg(F.min("network_id").alias("id"), F.collect_list("network_id").alias("members")), "signatures")
 
     # defined here so that workers receive them by value, whatever their path
     @F.pandas_udf("array<long>")
     def bands(signature: pd.Series) -> pd.Series:
         """A hash of every band; an empty bin takes the value of a full one, chosen alike for all networks."""
 
-        def keys(bins) -> np.ndarray:
+        def keys(least: np.ndarray) -> np.ndarray:
             values, empty = np.zeros(BINS, np.uint64), np.ones(BINS, bool)
-            at = np.array([b["bin"] for b in bins])
-            values[at], empty[at] = np.array([b["least"] for b in bins], np.int64).view(np.uint64), False
+            at = least % BINS
+            values[at], empty[at] = least.view(np.uint64), False
             turn = 0
             while empty.any():
                 holes = np.flatnonzero(empty)
@@ -61,20 +63,14 @@ def approx_network_similarity(edges: DataFrame, networks: DataFrame, least: floa
 
         return pd.Series([keys(b) for b in signature], dtype=object)
 
-    @F.pandas_udf("double")
-    def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-        def share(x, y) -> float:
-            x, y = ({v["bin"]: v["least"] for v in s} for s in (x, y))
-            return sum(y.get(k) == v for k, v in x.items()) / len(x.keys() | y.keys())
-
-        return pd.Series([share(x, y) for x, y in zip(a, b)], dtype=float)
-
-    banded = stored(signatures.select("network_id", F.explode(bands("bins")).alias("band")), "signature-bands")
-    other = banded.select(F.col("network_id").alias("network_b"), "band")
-    pairs = (
-        banded.withColumnRenamed("network_id", "network_a").join(other, "band")
-        .where("network_a < network_b").select("network_a", "network_b").distinct()
-    )
-    side = lambda x: signatures.select(F.col("network_id").alias(f"network_{x}"), F.col("bins").alias(x))
-    estimated = pairs.join(side("a"), "network_a").join(side("b"), "network_b")
-    return estimated.select("network_a", "network_b", agreement("a", "b").alias("approx_jaccard")).where(F.col("approx_jaccard") >= least)
+    banded = stored(signatures.select("id", F.explode(bands("least")).alias("band")), "signature-bands")
+    pairs = banded.toDF("a", "band").join(banded.toDF("b", "band"), "band").where("a < b").select("a", "b").distinct()
+    side = lambda x: signatures.select(F.col("id").alias(x), F.col("least").alias(f"least_{x}"))
+    # compared row by row, so that a task holds two signatures at a time
+    filled = lambda x: F.transform(x, lambda v: F.pmod(v, F.lit(BINS)))
+    share = F.size(F.array_intersect("least_a", "least_b")) / F.size(F.array_union(filled("least_a"), filled("least_b")))
+    estimated = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", share.alias("approx_jaccard"))
+    similar = estimated.union(signatures.select("id", "id", F.lit(1.0))).where(F.col("approx_jaccard") >= least)
+    members = signatures.select("id", F.explode("members").alias("network_id"))
+    named = similar.join(members.toDF("a", "one"), "a").join(members.toDF("b", "other"), "b").where("a <> b or one < other")
+    return named.select(F.least("one", "other").alias("network_a"), F.greatest("one", "other").alias("network_b"), "approx_jaccard")
