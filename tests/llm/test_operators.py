@@ -254,6 +254,14 @@ def test_lines_of_a_host_go_and_copies_stay(table):
     assert kept == {k: prose(k) for k in range(40)} | {100 + k: prose(99) for k in range(50)}
 
 
+def test_several_frequent_lines_of_one_page_go(table):
+    """Pages with a heading and two menu lines keep the rest, and n_chars follows the text."""
+    rows = [(k, f"Welcome to this page\n{prose(k)}\nHome - News - Contact\nAll rights reserved here") for k in range(40)]
+    rows.append((100, prose(100)))
+    got = {r.doc_id: (r.text, r.n_chars) for r in quality.quality_filter(table(rows)).collect()}
+    assert got == {k: (prose(k), len(prose(k))) for k, _ in rows}
+
+
 def test_menus_of_many_lines_go_and_lines_of_few_pages_stay(table):
     """A menu longer than its pages is removed; a line on 40 of 1,000 pages is kept."""
     menu = "\n".join(f"{WORDS[2 * k]} {WORDS[2 * k + 1]} menu" for k in range(20))
