@@ -8,10 +8,9 @@ documents that agree in a whole band share a bucket.
 
 First, each bucket's members are compared with one of them, its hub, which puts
 large groups of copies together at the cost of one pair for each member. Then
-all pairs of a bucket that are still in different groups are compared. Large
-buckets are split by further bins before, several times over, so that similar
-documents still meet. Every candidate whose signatures agree enough is
-confirmed on the full shingle sets.
+the documents of buckets that still hold different groups are joined by their
+rare shingles, which finds every similar pair among them, also in the largest
+buckets. Every candidate is confirmed on the full shingle sets.
 
 Texts with equal sets are put together before all this, so exact copies cost
 one row each.
@@ -19,12 +18,11 @@ one row each.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from assocnet.llm.text import mix, read_table, shingle_hashes, stored, text_function, word_hashes
 
@@ -32,10 +30,7 @@ BINS = 128
 BAND = 4  # bins of one band: documents of similarity 0.8 share a bucket with a chance above 1 - 1e-7
 PERCENT = 80
 HUB_PASSES = 2  # each with another hub
-SMALL = 50  # members of a bucket that is not split
-SPLITS = 3  # times that a large bucket is split at most; what is still large then is compared as it is
-REPEATS = 4  # splits by different bins each time: similarity 0.8 is missed with a chance under 1e-4 over all bands
-LEAST_MARKS = 83  # shared by a pair worth a full look: similarity 0.8 gives 102 of 128, and fewer than 83 with a chance near 1e-5
+LEAST_MARKS = 83  # shared with a hub by a document worth a full look: similarity 0.8 gives 102 of 128, and fewer than 83 with a chance near 1e-5
 SHORT = 50  # shingles; below this, signatures vary too much to rule a pair out
 
 _probes = mix(np.arange(BINS * 64, dtype=np.uint64) + np.uint64(77)) % np.uint64(BINS)
@@ -103,42 +98,30 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(100 * shared >= percent * union).select("a", "b")
 
 
-def open_buckets(placed: DataFrame) -> DataFrame:
-    """Rows of the buckets that hold several groups, with the bucket's size and its most frequent group."""
-    sizes = placed.groupBy("band").agg(
-        F.count("*").alias("n"), F.mode("component_id").alias("main"),
-        F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-    )
-    return placed.join(sizes.where("low < high").select("band", "n", "main"), "band")
-
-
-def pairs_between_groups(placed: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups that share a bucket, after large buckets were split.
+def pairs_between_groups(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may share `percent` of their union; no pair that does is left out.
 
-    `placed` has doc_id, band and component_id. One of each pair is outside the
-    bucket's most frequent group, so members of that group never meet.
+    `placed` has doc_id, band and component_id. All documents that share a bucket
+    with another group take part, however large the bucket is. Their shingles
+    stand in one order: those of a single group first, then from rare to common.
+    A pair is listed where it shares a shingle with enough others behind it in
+    both documents, as the first one that a similar pair shares always has.
     """
-    ready, draw = [], np.random.default_rng(5)
-    rows = stored(open_buckets(placed), "open-buckets")
-    for _ in range(SPLITS):
-        large = rows.where(F.col("n") > SMALL)
-        if not large.head(1):
-            break
-        ready.append(rows.where(F.col("n") <= SMALL))
-        places = [draw.choice(BINS, BAND, replace=False).tolist() for _ in range(REPEATS)]
-        keys = [F.xxhash64("band", F.lit(k), *(F.col("marks")[p] for p in chosen)) for k, chosen in enumerate(places)]
-        split = large.join(members.select("doc_id", "marks"), "doc_id").select(
-            "doc_id", "component_id", F.explode(F.array(*keys)).alias("band")
-        )
-        rows = stored(open_buckets(split), "open-buckets")
-    rows = reduce(DataFrame.unionByName, [*ready, rows])
-    outside = rows.where("component_id != main").select("band", F.col("doc_id").alias("one"), F.col("component_id").alias("group"))
-    return (
-        rows.join(outside, "band")
-        .where("component_id != group and (component_id = main or doc_id < one)")
-        .select(F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b"))
-        .distinct()
+    groups = F.min("component_id") < F.max("component_id")
+    several = placed.groupBy("band").agg(groups.alias("several")).where("several").select("band")
+    members = stored(placed.join(several, "band").select("doc_id", "component_id").distinct(), "members")
+    held = sets.join(members, "doc_id").select(
+        "doc_id", "component_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
     )
+    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), groups.alias("several")).where("several")
+    backwards = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    places = held.join(spread.select("shingle", "holders"), "shingle").withColumn("rest", F.row_number().over(backwards))
+    places = stored(places.where(F.expr(f"100 * rest >= {int(percent)} * n")).drop("holders"), "rare-shingles")
+    other = places.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component_id", "n", "rest")))
+    most = F.least("rest", "rest_b")
+    alike = (F.col("component_id") != F.col("component_id_b")) & (100 * most >= percent * (F.col("n") + F.col("n_b") - most))
+    pairs = places.join(other, (places.shingle == other.shingle) & (F.col("doc_id") < F.col("doc_id_b")) & alike)
+    return pairs.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def pairs_with_hubs(placed: DataFrame, turn: int) -> DataFrame:
@@ -202,8 +185,11 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = PERCENT) ->
     groups = wanted.withColumn("component_id", F.col("doc_id"))
     for turn in range(HUB_PASSES + 1):
         placed = buckets.join(groups, "doc_id")
-        pairs = pairs_with_hubs(placed, turn) if turn < HUB_PASSES else pairs_between_groups(placed, classes)
-        found = stored(confirmed(likely(pairs, classes), sets, percent), "links")
+        if turn < HUB_PASSES:
+            pairs = likely(pairs_with_hubs(placed, turn), classes)
+        else:
+            pairs = pairs_between_groups(placed, sets, percent)
+        found = stored(confirmed(pairs, sets, percent), "links")
         if found.head(1):
             ends = [groups.toDF(end, f"group_{end}") for end in ("a", "b")]
             between = found.join(ends[0], "a").join(ends[1], "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))

@@ -98,6 +98,23 @@ def test_pairs_among_many_pages_of_one_template_are_found(table):
     assert {r.doc_id: r.component_id for r in got} == {i: 150 if i == 220 else i for i, _ in rows}
 
 
+def test_a_large_bucket_loses_no_similar_pair(spark):
+    """300 sets of one bucket, of common and own shingles; those of one group need not meet."""
+    r = random.Random(6)
+    sets = {0: set(range(40))}
+    for k in range(1, 300):
+        near = sorted(sets[r.randrange(k)])
+        sets[k] = set(r.sample(near, len(near) - r.randint(0, 4))) | {1000 * k + x for x in range(r.randint(0, 6))}
+    group = {k: k if k % 3 else 0 for k in sets}
+    placed = spark.createDataFrame([(k, 1, group[k]) for k in sets], "doc_id long, band long, component_id long")
+    held = spark.createDataFrame([(k, sorted(x)) for k, x in sets.items()], "doc_id long, shingles array<long>")
+    pairs = near_duplicates.pairs_between_groups(placed, held, 80)
+    got = {tuple(x) for x in near_duplicates.confirmed(pairs, held, 80).collect()}
+    alike = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    want = {(a, b) for b in sets for a in range(b) if group[a] != group[b] and alike(a, b)}
+    assert got == want and len(want) > 100
+
+
 def test_short_texts_are_not_ruled_out_by_their_signatures(spark):
     """Sets of five and four shingles with four in common, whose signatures happen to differ in many bins."""
     r, rows = np.random.default_rng(1), []
