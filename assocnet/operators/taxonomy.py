@@ -137,14 +137,15 @@ def taxa_by_samples(taxa: DataFrame, samples: DataFrame, key: str) -> DataFrame:
 def counts_long(abundances: DataFrame, taxa: DataFrame, samples: DataFrame) -> DataFrame:
     """Dense counts: every taxon x sample of each study, 0 where nothing is stored.
 
-    Stored cells are summed once (partial sums before the shuffle) and left-joined.
+    Stored cells are summed once (partial sums before the shuffle) and left-joined;
+    they take far more room in memory than on disk, so they are never broadcast.
     """
     t = taxa.select("study_id", "taxon").distinct()
     s = samples.select("study_id", "sample_id").distinct()
     cells = abundances.groupBy("study_id", "taxon", "sample_id").agg(F.sum("count").alias("c"))
     return (
         taxa_by_samples(t, s, "study_id")
-        .join(cells, ["study_id", "taxon", "sample_id"], "left")
+        .join(cells.hint("merge"), ["study_id", "taxon", "sample_id"], "left")
         .select("study_id", "taxon", "sample_id", F.coalesce("c", F.lit(0.0)).alias("count"))
     )
 

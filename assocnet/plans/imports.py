@@ -92,7 +92,8 @@ def biom_file_rows(parsed: DataFrame, named: DataFrame) -> dict:
     cells = parsed.select("path", F.inline("cells")).groupBy("path", "taxon", "sample_id").agg(F.sum("value").alias("v"))
     taxa_of = parsed.select("path", F.explode(F.array_distinct("taxa.taxon")).alias("taxon"))
     grid = taxa_by_samples(taxa_of, biom.study_samples_of(parsed), "path")
-    abundances = grid.join(cells, ["path", "taxon", "sample_id"], "left").join(ids, "path").select(
+    # cells take little room on disk but far more in memory, so they are never broadcast
+    abundances = grid.join(cells.hint("merge"), ["path", "taxon", "sample_id"], "left").join(ids, "path").select(
         "path", "study_id", "taxon", "sample_id", F.coalesce("v", F.lit(0.0)).alias("count")
     )
     return {"studies": studies, "taxa": taxa, "study_samples": samples, "sample_props": props, "abundances": abundances}

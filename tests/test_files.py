@@ -5,13 +5,17 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import re
 
 import pytest
 
 from assocnet.functions.text import weight_text
 from assocnet.operators.edges import repair_report
 from assocnet.operators.sets import share_threshold
+from assocnet.operators.taxonomy import counts_long
+from assocnet.plans.imports import import_biom
 from assocnet.sources import biom, graphml_writer, graphs
+from assocnet.store import Store
 from conftest import rows
 
 NOW = datetime.datetime(2026, 1, 1)
@@ -139,3 +143,16 @@ def test_repair_report_counts_missing_ends(spark):
     )
     networks = spark.createDataFrame([("n", "s", 2, 1)], "network_id string, study_id string, node_num int, edge_num int")
     assert rows(repair_report(edges, networks)) == [("null_endpoint", 1), ("repeated_row", 1), ("unknown_network", 1)]
+
+
+def test_cells_are_not_broadcast(spark, make_store):
+    """Dense counts join the stored cells by moving both sides, however small the cells are on disk."""
+    body = "#OTU ID\ts1\ts2\nt1\t1\t0\nt2\t0\t2\n"
+    imported = import_biom(documents(spark, a_txt=body), None).tables["abundances"]
+    st = Store(spark, make_store(taxa=[("t1", "A", *[None] * 7)], study_samples=[("s1", "A")], abundances=[("A", "t1", "s1", 3.0)]))
+    dense = counts_long(st.abundances, st.taxa, st.study_samples)
+    for df in (imported, dense):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"SortMergeJoin \[\w+#\d+, taxon#\d+, sample_id#\d+\]", plan)
+    assert rows(imported, "taxon", "sample_id", "count") == [("t1", "s1", 1.0), ("t1", "s2", 0.0), ("t2", "s1", 0.0), ("t2", "s2", 2.0)]
+    assert rows(dense, "taxon", "sample_id", "count") == [("t1", "s1", 3.0)]
