@@ -101,7 +101,9 @@ def remainders(word: str, frequent: frozenset[str]) -> set[str]:
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of words that differ by exactly one added, dropped or replaced letter: word, near and the counts of both.
 
-    `words` has distinct words and n. Each pair appears in both orders.
+    `words` has distinct words and n. Each pair appears in both orders. The lists
+    are many times larger than the stored words that Spark judges them by, so they
+    are joined by moving both sides, never broadcast.
     """
     frequent = frequent_grams(words)
 
@@ -112,7 +114,7 @@ def near_words(words: DataFrame) -> DataFrame:
     lists = words.select("word", "n", F.explode(rest("word")).alias("rest")).select("word", "n", F.xxhash64("rest").alias("rest"))
     other = lists.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "rest")
     one_edit = (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = lists.join(other, "rest").where(one_edit).select("word", "near", "n", "near_n").distinct()
+    pairs = lists.join(other.hint("merge"), "rest").where(one_edit).select("word", "near", "n", "near_n").distinct()
     return pairs.union(pairs.select("near", "word", "near_n", "n"))
 
 
@@ -125,7 +127,7 @@ def last_forms(links: DataFrame) -> DataFrame:
     reached = stored(links.select("word", F.col("form").alias("root")), "word-forms")
     while True:
         ahead = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = stored(reached.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "word-forms")
+        step = stored(reached.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "word-forms")
         reached = step.select("word", "root")
         if step.where("next is not null").isEmpty():
             return reached
@@ -146,13 +148,13 @@ def group_spellings(docs: DataFrame, min_count: int = MIN_COUNT, ratio: int = RA
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     is_form = -F.col("best.less") >= ratio * F.col("n")
     formed = stored(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", F.when(is_form, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
             F.when(is_form, -F.col("best.less")).alias("form_n"),
         ),
         "word-variants",
     )
     roots = last_forms(formed.where("form is not null"))
-    return formed.join(roots, "word", "left").select(
+    return formed.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -46,3 +46,9 @@ def test_variants_equal_all_pairs(spark):
 
 def test_no_words(spark):
     assert spelling.group_spellings(spark.createDataFrame([], "text string")).collect() == []
+
+
+def test_word_lists_are_not_broadcast(spark):
+    words = spelling.stored(spark.range(50).selectExpr("concat('word', char(65 + id)) AS word", "id + 3 AS n"), "words")
+    plan = spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
