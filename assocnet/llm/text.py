@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from assocnet.session import checkpoint_dir
@@ -20,6 +21,8 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 # Long texts are hashed in blocks of about this many bytes, cut between words.
 BLOCK = 1 << 20
 
+SLICE = 256  # texts that a worker turns into Python objects at a time
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20260110).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -44,15 +47,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def text_function(fn: Callable, schema: str) -> Callable[[Column | str], Column]:
     """A column function that applies `fn` to each whole text (null: empty) in Arrow batches.
 
-    `fn` returns one tuple in the order of `schema`.
+    `fn` returns one tuple in the order of `schema`. Only `SLICE` texts and their
+    results are Python objects at a time, so a worker needs little more than the
+    batch itself.
     """
-    names = StructType.fromDDL(schema).names
+    fields = list(to_arrow_type(StructType.fromDDL(schema)))
 
-    def run(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([fn("" if t is None else t) for t in texts], columns=names, dtype=object)
+    def run(texts: pa.Array) -> pa.Array:
+        made = []
+        for at in range(0, len(texts), SLICE):
+            columns = zip(*[fn("" if t is None else t) for t in texts.slice(at, SLICE).to_pylist()])
+            made.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields))
+        return pa.concat_arrays(made) if made else pa.array([], pa.struct(fields))
 
-    run.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    return F.pandas_udf(run, schema)
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, schema)
 
 
 def mix(h: np.ndarray) -> np.ndarray:

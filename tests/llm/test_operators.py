@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from assocnet.llm import bpe, contamination, credentials, licenses, near_duplicates, passages, pii, quality, substrings, urls
+from assocnet.llm.text import SLICE, text_function
 
 random.seed(4)
 WORDS = ["".join(random.choice("abcdefghijkl") for _ in range(random.randint(2, 7))) for _ in range(900)]
@@ -321,3 +322,24 @@ def test_components_follow_chains_to_their_smallest_id(spark):
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     got = near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.id: r.component_id for r in got} == {k: v for k, v in lowest.items() if k != v}
+
+
+def test_texts_become_objects_in_small_slices(spark):
+    class Words(list):
+        alive = 0
+
+        def __init__(self, words):
+            super().__init__(words)
+            Words.alive += 1
+
+        def __del__(self):
+            Words.alive -= 1
+
+    def split(text):
+        words = Words(text.split())
+        return words, Words.alive
+
+    docs = spark.range(0, 3000, 1, 1).selectExpr("concat('word ', id) AS text")
+    made = docs.select(text_function(split, "words array<string>, alive int")("text").alias("made"))
+    found = made.selectExpr("count(DISTINCT made.words) AS n", "max(made.alive) AS alive").first()
+    assert found.n == 3000 and found.alive <= 2 * SLICE
